@@ -35,7 +35,7 @@ def convert(text: Column, data_type: T.DataType) -> tuple[Column, Column]:
     elif isinstance(data_type, (T.DoubleType, T.FloatType)):
         parsed = F.when(text.rlike(_DECIMAL), text.try_cast(data_type))
     elif isinstance(data_type, T.DateType):
-        parsed = F.when(text.rlike(_DATE), F.try_to_date(text, F.lit(DATE_PATTERN)))
+        parsed = F.when(text.rlike(_DATE), F.try_to_date(text, DATE_PATTERN))
     else:
         raise TypeError(f"no text conversion for {data_type.simpleString()}")
     value = F.when(~blank, parsed)

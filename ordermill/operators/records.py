@@ -73,25 +73,34 @@ def typed_fields(schema: T.StructType) -> tuple[list[Column], Column]:
     return values, first_failure(checks)
 
 
-def parse_export_lines(lines: DataFrame, schema: T.StructType = ORDER_LINES, column: str = "line",
-                       header: str = CSV_HEADER) -> DataFrame:
-    """Classify and parse non-header lines.
-
-    Keeps the input columns and adds ``_reason`` (NULL, ``too_many_fields``
-    or ``bad_value``), ``_column`` (the first unconvertible column for
-    ``bad_value``) and the typed columns of ``schema``.
+def classify_export_lines(lines: DataFrame, schema: T.StructType = ORDER_LINES, column: str = "line",
+                          header: str = CSV_HEADER) -> DataFrame:
+    """Classify every line and parse the ones that are not headers.
+
+    Keeps the input columns and adds ``_reason``: ``header``,
+    ``too_many_fields``, ``bad_value``, or NULL for a line that loads;
+    ``_column``, the first unconvertible column of a ``bad_value`` line; and
+    the typed columns of ``schema``.
     """
     names = schema.fieldNames()
-    split = with_fields(filter_header_lines(lines, column, header), column)
+    split = with_fields(lines, column)
     values, failing = typed_fields(schema)
+    header_line = is_header(column, header)
     reason = (
-        F.when(too_many_fields(names), F.lit("too_many_fields"))
+        F.when(header_line, F.lit("header"))
+        .when(too_many_fields(names), F.lit("too_many_fields"))
         .when(failing.isNotNull(), F.lit("bad_value"))
     )
-    column_name = F.when(~too_many_fields(names), failing)
+    column_name = F.when(~header_line & ~too_many_fields(names), failing)
     return split.select(*lines.columns, reason.alias("_reason"), column_name.alias("_column"), *values)
 
 
+def parse_export_lines(lines: DataFrame, schema: T.StructType = ORDER_LINES, column: str = "line",
+                       header: str = CSV_HEADER) -> DataFrame:
+    """``classify_export_lines`` without the header lines."""
+    return classify_export_lines(filter_header_lines(lines, column, header), schema, column, header)
+
+
 def load_rows(parsed: DataFrame, keep: list[str] | None = None, schema: T.StructType = ORDER_LINES) -> DataFrame:
     """The lines of ``parse_export_lines`` that load, as typed rows."""
     return parsed.where(F.col("_reason").isNull()).select(*schema.fieldNames(), *(keep or []))
