@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ordermill.functions.guards import apply_guard
+from ordermill.functions.guards import apply_guard, guarded
 from ordermill.functions.parse import convert, first_failure
 from ordermill.functions.text import split_parts
 from ordermill.schemas import CSV_HEADER, ORDER_COLUMNS, ORDER_LINES, all_text
@@ -150,17 +150,19 @@ def json_to_rows(json_lines: DataFrame, schema: T.StructType = ORDER_LINES, colu
     Keys are matched by name and a missing key is NULL. A line that is not a
     JSON object, an unknown key (unless allowed) or a value that does not
     convert to its column's type fails the job.
+
+    The line is parsed once into a struct; the checks and conversions then
+    wrap one struct-valued expression, which the optimizer keeps as a single
+    projection instead of re-parsing the line for every column.
     """
     text_schema = all_text(schema)
-    keys = F.json_object_keys(F.col(column))
     parsed = json_lines.select(
         F.col(column),
-        keys.alias("_keys"),
+        F.json_object_keys(F.col(column)).alias("_keys"),
         F.from_json(F.col(column), text_schema, {"mode": "FAILFAST"}).alias("_obj"),
     )
     known = F.array(*[F.lit(n) for n in schema.fieldNames()])
-    converted = []
-    checks = []
+    converted, checks = [], []
     for f in schema.fields:
         value, ok = convert(F.col("_obj").getField(f.name), f.dataType)
         converted.append(value.alias(f.name))
@@ -170,4 +172,5 @@ def json_to_rows(json_lines: DataFrame, schema: T.StructType = ORDER_LINES, colu
     if not allow_unknown_keys:
         rules.append(("unknown key", F.size(F.array_except(F.col("_keys"), known)) > 0, F.col(column)))
     rules.append(("value does not convert", failing.isNotNull(), F.concat_ws(": ", failing, F.col(column))))
-    return apply_guard(parsed, rules).select(*converted)
+    row = guarded(F.struct(*converted), rules)
+    return parsed.select(row.alias("_row")).select("_row.*")

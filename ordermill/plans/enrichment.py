@@ -32,12 +32,19 @@ from ordermill.session import broadcast_if_small
 from ordermill.sources.tables import read_modes, read_order_lines, read_people
 
 
-def joined_for_enrichment(lines: DataFrame, people: DataFrame, modes: DataFrame) -> DataFrame:
-    """Distinct lines with their person and their order's tokens (unchecked)."""
-    collapsed = rel.distinct_lines(lines)
+def join_collapsed(collapsed: DataFrame, people: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Collapsed lines with their person and their order's tokens (unchecked).
+
+    ``tokens`` is ``order_tokens`` of the modes, one row per order.
+    """
     sheet = broadcast_if_small(rel.region_people(people))
     with_people = collapsed.join(sheet, collapsed["Region"] == sheet["_person_region"], "inner").drop("_person_region")
-    return with_people.join(rel.order_tokens(modes), "Order_ID", "inner")
+    return with_people.join(tokens, "Order_ID", "inner")
+
+
+def joined_for_enrichment(lines: DataFrame, people: DataFrame, modes: DataFrame) -> DataFrame:
+    """Distinct lines with their person and their order's tokens (unchecked)."""
+    return join_collapsed(rel.distinct_lines(lines), people, rel.order_tokens(modes))
 
 
 def enrich(lines: DataFrame, people: DataFrame, modes: DataFrame, typed: bool = True) -> DataFrame:
@@ -45,6 +52,15 @@ def enrich(lines: DataFrame, people: DataFrame, modes: DataFrame, typed: bool =
     return enrich_rows(joined_for_enrichment(lines, people, modes), typed=typed)
 
 
+def enrich_collapsed(collapsed: DataFrame, people: DataFrame, tokens: DataFrame, typed: bool = True) -> DataFrame:
+    """The enrichment of lines already collapsed to their 23 columns.
+
+    For callers that collapse lines themselves (a stream's de-duplication)
+    and compute the order tokens once.
+    """
+    return enrich_rows(join_collapsed(collapsed, people, tokens), typed=typed)
+
+
 def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     return read_order_lines(spark, folder), read_people(spark, folder), read_modes(spark, folder)
 

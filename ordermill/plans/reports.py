@@ -22,6 +22,7 @@ from ordermill.operators.records import (
 from ordermill.plans.enrichment import enrich
 from ordermill.schemas import ORDER_COLUMNS, ORDER_LINES
 from ordermill.session import scratch_path
+from ordermill.sources import landing
 from ordermill.sinks.files import write_json_lines
 from ordermill.sources.tables import read_export_lines, read_modes, read_order_lines, read_people
 
@@ -48,6 +49,11 @@ def split_csv_fixed_columns(spark: SparkSession, folder: str) -> DataFrame:
     return split_fixed(lines, ORDER_COLUMNS, keep=["export_file", "line_no"])
 
 
+def read_csv_with_header(spark: SparkSession, folder: str) -> DataFrame:
+    """Export rows with columns named by each file's own header line."""
+    return landing.read_csv_with_header(read_export_lines(spark, folder))
+
+
 def union_order_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Warehouse order lines plus loaded export rows, duplicates kept."""
     return rel.union_order_sources(read_order_lines(spark, folder), loaded_rows(read_export_lines(spark, folder)))
