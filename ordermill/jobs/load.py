@@ -25,7 +25,7 @@ from ordermill.operators.records import (
 )
 from ordermill.schemas import LOADED_EXPORTS, ORDER_COLUMNS, ORDER_LINES
 from ordermill.sinks.tables import append_create, append_existing, create_empty, replace_table, table_exists
-from ordermill.session import unique_table_name
+from ordermill.session import spread_for_cpu, unique_table_name
 from ordermill.sources.tables import read_export_lines
 
 SOURCE_COLUMNS = ["export_file", "line_no"]
@@ -38,7 +38,7 @@ def load_replace(lines: DataFrame, target: str) -> dict:
     the job, and the former table stays as it was. Returns the counts of
     lines read and header lines dropped.
     """
-    audited, seen = audit_lines(lines)
+    audited, seen = audit_lines(spread_for_cpu(lines))
     replace_table(load_or_fail(parse_export_lines(audited)), target, ORDER_LINES)
     return dict(seen.get)
 
@@ -52,7 +52,7 @@ def load_append(lines: DataFrame, target: str) -> dict:
     spark = lines.sparkSession
     if not table_exists(spark, target):
         raise ValueError(f"table {target} does not exist")
-    audited, seen = audit_lines(lines)
+    audited, seen = audit_lines(spread_for_cpu(lines))
     append_existing(load_or_fail(parse_export_lines(audited)), target)
     return dict(seen.get)
 
@@ -77,17 +77,17 @@ def file_report(classified: DataFrame) -> DataFrame:
 
 def audit_load_counts(lines: DataFrame) -> DataFrame:
     """Per export file, lines read, header lines, lines that load and that cannot."""
-    return file_report(classify_export_lines(lines))
+    return file_report(classify_export_lines(spread_for_cpu(lines)))
 
 
 def loaded_rows(lines: DataFrame) -> DataFrame:
     """Typed rows of every line that loads, with its export_file and line_no."""
-    return load_rows(parse_export_lines(lines), keep=SOURCE_COLUMNS)
+    return load_rows(parse_export_lines(spread_for_cpu(lines)), keep=SOURCE_COLUMNS)
 
 
 def export_line_errors(lines: DataFrame) -> DataFrame:
     """Every non-header line that cannot load, with its reason and first bad column."""
-    return quarantined_lines(parse_export_lines(lines), keep=SOURCE_COLUMNS)
+    return quarantined_lines(parse_export_lines(spread_for_cpu(lines)), keep=SOURCE_COLUMNS)
 
 
 def load_with_quarantine(lines: DataFrame, orders_table: str, quarantine_table: str) -> DataFrame:
@@ -114,7 +114,7 @@ def upsert_by_row_id(lines: DataFrame, target: str) -> None:
     """
     spark = lines.sparkSession
     incoming = (
-        parse_export_lines(lines)
+        parse_export_lines(spread_for_cpu(lines))
         .where(F.col("_reason").isNull() & F.col("Row_ID").isNotNull())
         .select(*ORDER_COLUMNS, *SOURCE_COLUMNS, "landed_at")
     )

@@ -33,8 +33,14 @@ def filter_header_lines(lines: DataFrame, column: str = "line", header: str = CS
 
 
 def with_fields(lines: DataFrame, column: str = "line") -> DataFrame:
-    """Add the comma split of each line (trailing empty fields dropped)."""
-    return lines.withColumn(FIELDS, split_parts(column, ","))
+    """Add the comma split of each line (trailing empty fields dropped).
+
+    The split is produced by a one-element ``explode``. A filter on columns
+    derived from it then stays above the split instead of being pushed
+    below it with the split copied into every field check, so each line is
+    split once.
+    """
+    return lines.select("*", F.explode(F.array(split_parts(column, ","))).alias(FIELDS))
 
 
 def fixed_columns(names: list[str]) -> list[Column]:

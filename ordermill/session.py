@@ -69,3 +69,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     execution may still broadcast them when their runtime size allows.
     """
     return F.broadcast(df) if has_at_most(df, max_rows) else df
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the session's parallelism if it has fewer partitions.
+
+    For CPU-heavy per-row work (parsing text lines) on inputs that arrive in
+    few splits. Inputs already split at least that finely are returned
+    unchanged, so large scans pay no extra shuffle.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism)
