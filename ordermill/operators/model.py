@@ -8,13 +8,15 @@ the others leak it. Training and scoring are distributed Spark ML stages.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.session import scratch_path
+
 NUMERIC_FEATURES = ["Discount", "Quantity"]
 CATEGORICAL_FEATURES = ["Category", "Sub_Category", "Market", "Region", "Segment", "Ship_Mode", "Order_Priority"]
 
@@ -42,8 +44,13 @@ def train_and_score(train: DataFrame, test: DataFrame) -> DataFrame:
     """Fit on ``train`` (needs Profit) and give each ``test`` row its loss probability."""
     labelled = _features(train.where(F.col("Profit").isNotNull())).withColumn(
         "label", (F.col("Profit") < 0).cast("double"))
-    model = loss_pipeline().fit(labelled)
-    scored = model.transform(_features(test))
+    fitted = loss_pipeline().fit(labelled)
+    # Score with the model as saved to shared storage: the reloaded copy
+    # carries no training summary, which would tie every scoring task to the
+    # driver's session, and it survives the loss of the driver's memory.
+    path = scratch_path(train.sparkSession, "loss_model")
+    fitted.write().save(path)
+    scored = PipelineModel.load(path).transform(_features(test))
     return scored.select("Row_ID", vector_to_array("probability")[1].alias("loss_probability"))
 
 
