@@ -194,3 +194,31 @@ def dedupe_exact_rows(lines: DataFrame) -> DataFrame:
 def collapsed_lines(lines: DataFrame) -> DataFrame:
     """Lines differing only in Row_ID collapsed to one."""
     return distinct_lines(lines)
+
+
+def quarantine_reasons(errors: DataFrame) -> DataFrame:
+    """Quarantined lines per export file, reason and failing column."""
+    return errors.groupBy("export_file", "reason", "column").agg(F.count(F.lit(1)).alias("lines"))
+
+
+def lost_lines_by_cause(lines: DataFrame, people: DataFrame, modes: DataFrame) -> DataFrame:
+    """Order lines the enrichment drops, by cause, with their orders and sales.
+
+    ``no_person``: the region meets no person; ``no_modes``: the order has no
+    modes row; ``no_person_no_modes``: both. Lines, distinct orders and the
+    sum of Sales are given per cause; repeats count.
+    """
+    regions = broadcast_if_small(people.where(F.col("string_field_1").isNotNull())
+                                 .select(F.col("string_field_1").alias("_region")).distinct()
+                                 .withColumn("_has_person", F.lit(True)))
+    orders = modes.select(F.col("Order_ID").alias("_order")).distinct().withColumn("_has_modes", F.lit(True))
+    flagged = (lines.join(regions, lines["Region"] == regions["_region"], "left")
+               .join(orders, lines["Order_ID"] == orders["_order"], "left"))
+    person = F.col("_has_person").isNotNull()
+    moded = F.col("_has_modes").isNotNull()
+    cause = (F.when(~person & ~moded, F.lit("no_person_no_modes"))
+             .when(~person, F.lit("no_person"))
+             .when(~moded, F.lit("no_modes")))
+    return (flagged.where(cause.isNotNull()).groupBy(cause.alias("cause"))
+            .agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("Order_ID").alias("orders"),
+                 F.sum("Sales").alias("sales")))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.jobs.load import loaded_rows
+from ordermill.jobs.load import export_line_errors, loaded_rows
 from ordermill.operators import analytics, approx, model, quality
 from ordermill.operators import relational as rel
 from ordermill.operators.records import (
@@ -21,7 +21,7 @@ from ordermill.operators.records import (
 )
 from ordermill.plans.enrichment import enrich
 from ordermill.schemas import ORDER_COLUMNS, ORDER_LINES
-from ordermill.session import scratch_path
+from ordermill.session import broadcast_if_small, scratch_path
 from ordermill.sources import landing
 from ordermill.sinks.files import write_json_lines
 from ordermill.sources.tables import read_export_lines, read_modes, read_order_lines, read_people
@@ -77,9 +77,20 @@ def orphan_mode_orders(spark: SparkSession, folder: str) -> DataFrame:
                                       loaded_rows(read_export_lines(spark, folder)))
 
 
+def quarantine_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined export lines counted per file, reason and failing column."""
+    return quality.quarantine_reasons(export_line_errors(read_export_lines(spark, folder)))
+
+
 # Order lines, people and modes
 
 
+def lost_lines_by_cause(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines the enrichment drops for want of a person, a modes row, or both."""
+    return quality.lost_lines_by_cause(read_order_lines(spark, folder), read_people(spark, folder),
+                                       read_modes(spark, folder))
+
+
 def validate_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Order lines whose ids or measures would fail enrichment, with the rule."""
     return quality.validate_order_lines(read_order_lines(spark, folder))
@@ -103,18 +114,29 @@ def duplicate_line_groups(spark: SparkSession, folder: str) -> DataFrame:
 def enrichment_stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts at each stage of the enrichment.
 
-    Each count is one aggregate over its stage's plan; the five single-row
-    results are unioned.
+    Join sizes are counted, not built: the people-matched count is the sum
+    over regions of lines times people rows, and the modes-matched count the
+    sum over orders of people-matched lines times modes rows. So a region or
+    order holding a large share of the rows is never multiplied out.
     """
     lines, people, modes = read_order_lines(spark, folder), read_people(spark, folder), read_modes(spark, folder)
+    sheet = broadcast_if_small(people.where(F.col("string_field_1").isNotNull())
+                               .groupBy(F.col("string_field_1").alias("_region"))
+                               .agg(F.count(F.lit(1)).alias("_people_rows")))
+    per_order = (lines.join(sheet, lines["Region"] == sheet["_region"], "inner")
+                 .groupBy("Order_ID").agg(F.sum("_people_rows").alias("_matched")))
+    modes_per_order = modes.groupBy("Order_ID").agg(F.count(F.lit(1)).alias("_mode_rows"))
+    with_modes = per_order.join(modes_per_order, "Order_ID", "inner")
+    collapsed_people = rel.distinct_order_lines(lines, people)
     stages = [
-        ("lines", lines),
-        ("people_matched", rel.join_region_people(lines, people)),
-        ("modes_matched", rel.join_order_modes(rel.join_region_people(lines, people), modes)),
-        ("groups", rel.enrichment_source(lines, people, modes)),
-        ("enriched", enrich(lines, people, modes)),
+        ("lines", lines.agg(F.count(F.lit(1)).alias("rows"))),
+        ("people_matched", per_order.agg(F.coalesce(F.sum("_matched"), F.lit(0)).alias("rows"))),
+        ("modes_matched", with_modes.agg(F.coalesce(F.sum(F.col("_matched") * F.col("_mode_rows")), F.lit(0)).alias("rows"))),
+        ("groups", collapsed_people.join(modes.select("Order_ID").distinct(), "Order_ID", "left_semi")
+         .agg(F.count(F.lit(1)).alias("rows"))),
+        ("enriched", enrich(lines, people, modes).agg(F.count(F.lit(1)).alias("rows"))),
     ]
-    counted = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("stage"), "rows") for name, df in stages]
+    counted = [df.select(F.lit(name).alias("stage"), F.col("rows").cast("long").alias("rows")) for name, df in stages]
     return rel.union_sources(*counted)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ordermill.jobs import load
 from ordermill.operators.quality import utc_date
+from ordermill.plans.reports import quarantine_reasons
 from ordermill.schemas import ORDER_COLUMNS
 from ordermill.session import unique_table_name
 from ordermill.sources.landing import read_csv_with_header, scan_landing_lines
@@ -162,3 +163,10 @@ def test_stream_totals_equal_batch_totals(spark, sf0001, tmp_path):
     cols = ["landed_day", "files", "lines_read", "header_lines", "loaded", "quarantined"]
     assert sorted(tuple(r) for r in spark.table(per_day).select(*cols).collect()) == \
         sorted(tuple(r) for r in report.select(*cols).collect())
+
+
+def test_quarantine_reasons_add_up(spark, sf001):
+    lines = read_export_lines(spark, sf001)
+    per_reason = quarantine_reasons(spark, sf001).collect()
+    assert sum(r.lines for r in per_reason) == load.export_line_errors(lines).count()
+    assert all((r.reason == "too_many_fields") == (r.column is None) for r in per_reason)
