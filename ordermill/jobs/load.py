@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,11 +95,16 @@ def load_with_quarantine(lines: DataFrame, orders_table: str, quarantine_table:
     """Append loadable lines to ``orders_table`` and set the rest aside.
 
     Lines that cannot load go to ``quarantine_table`` with file, line number,
-    text, reason and column instead of failing the job. Returns the per-file
-    report (computed lazily).
+    text, reason and column instead of failing the job. The lines are parsed
+    once and kept (memory, then local disk) for both writes; a lost copy is
+    recomputed from the input. Returns the per-file report (computed lazily).
     """
-    append_create(loaded_rows(lines), orders_table, LOADED_EXPORTS)
-    append_create(export_line_errors(lines), quarantine_table)
+    parsed = parse_export_lines(spread_for_cpu(lines)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        append_create(load_rows(parsed, keep=SOURCE_COLUMNS), orders_table, LOADED_EXPORTS)
+        append_create(quarantined_lines(parsed, keep=SOURCE_COLUMNS), quarantine_table)
+    finally:
+        parsed.unpersist()
     return audit_load_counts(lines)
 
 

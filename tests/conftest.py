@@ -65,7 +65,7 @@ def duck(folder: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None or v is pd.NaT:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else v
@@ -85,16 +85,24 @@ def _norm(v):
     return str(v)
 
 
-def _prepared(df: pd.DataFrame, columns: list[str]) -> tuple[pd.DataFrame, list[str]]:
+def _sort_key(x):
+    if x is None or (isinstance(x, float) and math.isnan(x)):
+        return (1, "")
+    if isinstance(x, float):
+        return (0, f"{x:.6e}")
+    return (0, str(x))
+
+
+def _prepared(df: pd.DataFrame, columns: list[str], floats: set[str]) -> pd.DataFrame:
     df = df.copy()
     df.columns = columns
-    floats = [c for c in columns if df[c].dtype.kind == "f"]
     for c in columns:
         df[c] = df[c].astype(object).map(_norm)
+        if c in floats:
+            df[c] = df[c].map(lambda v: None if v is None else float(v)).astype(object)
     keys = [c for c in columns if c not in floats]
-    order = keys + floats
-    df = df.sort_values(order, key=lambda s: s.map(lambda x: (x is None, str(x) if not isinstance(x, float) else f"{x:.6e}"))).reset_index(drop=True)
-    return df, floats
+    order = keys + [c for c in columns if c in floats]
+    return df.sort_values(order, key=lambda s: s.map(_sort_key)).reset_index(drop=True)
 
 
 def _missing(v):
@@ -105,9 +113,10 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, rel_tol: floa
     """Equal as multisets; floats compared with a relative tolerance."""
     assert actual.shape == expected.shape, f"shape {actual.shape} != {expected.shape}"
     columns = list(actual.columns)
-    a, fa = _prepared(actual, columns)
-    b, fb = _prepared(expected, columns)
-    floats = set(fa) | set(fb)
+    floats = {c for i, c in enumerate(columns)
+              if actual.iloc[:, i].dtype.kind == "f" or expected.iloc[:, i].dtype.kind == "f"}
+    a = _prepared(actual, columns, floats)
+    b = _prepared(expected, columns, floats)
     bad = []
     for i in range(len(a)):
         for c in columns:
