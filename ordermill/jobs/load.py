@@ -26,7 +26,7 @@ from ordermill.operators.records import (
 )
 from ordermill.schemas import LOADED_EXPORTS, ORDER_COLUMNS, ORDER_LINES
 from ordermill.sinks.tables import append_create, append_existing, create_empty, replace_table, table_exists
-from ordermill.session import spread_for_cpu, unique_table_name
+from ordermill.session import shared_dir, spread_for_cpu, unique_table_name
 from ordermill.sources.tables import read_export_lines
 
 SOURCE_COLUMNS = ["export_file", "line_no"]
@@ -108,6 +108,30 @@ def load_with_quarantine(lines: DataFrame, orders_table: str, quarantine_table:
     return audit_load_counts(lines)
 
 
+# Rows per Row_ID block, the unit the Row_ID-keyed table is partitioned and
+# rewritten in: a merge rewrites only the blocks its incoming rows touch.
+ROW_BLOCK_SIZE = 1_000_000
+
+
+def _overwrite_partitions(df: DataFrame, table: str) -> None:
+    """Replace exactly the partitions of ``table`` that ``df`` holds rows for."""
+    spark = df.sparkSession
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key, None)
+    view = unique_table_name("_upsert_batch")
+    df.createOrReplaceTempView(view)
+    try:
+        spark.conf.set(key, "dynamic")
+        columns = ", ".join(f"`{c}`" for c in spark.table(table).columns)
+        spark.sql(f"INSERT OVERWRITE TABLE {table} SELECT {columns} FROM {view}")
+    finally:
+        spark.catalog.dropTempView(view)
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+
+
 def upsert_by_row_id(lines: DataFrame, target: str) -> None:
     """Merge loaded rows into ``target``, one row per Row_ID.
 
@@ -117,19 +141,36 @@ def upsert_by_row_id(lines: DataFrame, target: str) -> None:
     same table. The winner is a ``max_by`` aggregate, which combines
     partially before the shuffle, so a Row_ID repeated in every file costs
     no more than any other.
+
+    The target is partitioned by ``row_block`` (Row_ID div 1,000,000). Only
+    the blocks the incoming rows touch are read back (partition pruning on
+    the semi-join) and rewritten (dynamic partition overwrite); the merged
+    blocks are checkpointed to shared storage first, so the rewrite never
+    reads the files it replaces.
     """
     spark = lines.sparkSession
     incoming = (
         parse_export_lines(spread_for_cpu(lines))
         .where(F.col("_reason").isNull() & F.col("Row_ID").isNotNull())
-        .select(*ORDER_COLUMNS, *SOURCE_COLUMNS, "landed_at")
+        .select(*ORDER_COLUMNS, *SOURCE_COLUMNS, "landed_at",
+                F.floor(F.col("Row_ID") / ROW_BLOCK_SIZE).cast("long").alias("row_block"))
     )
-    combined = incoming.unionByName(spark.table(target)) if table_exists(spark, target) else incoming
-    payload = [c for c in combined.columns if c != "Row_ID"]
-    winners = combined.groupBy("Row_ID").agg(
+    exists = table_exists(spark, target)
+    if exists:
+        touched = incoming.select("row_block").distinct()
+        current = spark.table(target).join(touched, "row_block", "left_semi")
+        combined = incoming.unionByName(current)
+    else:
+        combined = incoming
+    payload = [c for c in combined.columns if c not in ("Row_ID", "row_block")]
+    winners = combined.groupBy("row_block", "Row_ID").agg(
         F.max_by(F.struct(*payload), F.struct("landed_at", "export_file", "line_no")).alias("_w")
-    )
-    replace_table(winners.select("Row_ID", *[F.col("_w")[c].alias(c) for c in payload]), target)
+    ).select("Row_ID", *[F.col("_w")[c].alias(c) for c in payload], "row_block")
+    if not exists:
+        winners.write.format("parquet").partitionBy("row_block").saveAsTable(target)
+        return
+    shared_dir(spark)
+    _overwrite_partitions(winners.checkpoint(eager=True), target)
 
 
 def load_new_files(lines: DataFrame, orders_table: str, quarantine_table: str, manifest_table: str) -> str:
@@ -209,7 +250,7 @@ def upsert_exports_by_row_id(spark: SparkSession, folder: str) -> DataFrame:
     """The Row_ID-keyed table after merging all export rows."""
     target = unique_table_name("orders_by_row_id")
     upsert_by_row_id(read_export_lines(spark, folder), target)
-    return spark.table(target).drop("landed_at")
+    return spark.table(target).select(*LOADED_EXPORTS.fieldNames())
 
 
 def load_new_exports_only(spark: SparkSession, folder: str) -> DataFrame:
