@@ -36,10 +36,11 @@ def _root_path(root: str) -> str:
 
 
 def relative_path(path_col: str, root: str) -> F.Column:
-    """A file URI's path relative to the landing root."""
+    """A file URI's path relative to the landing root (the whole URI if outside it)."""
     root_path = _root_path(root) + "/"
-    at = F.instr(F.col(path_col), root_path)
-    return F.when(at > 0, F.expr(f"substring({path_col}, instr({path_col}, '{root_path}') + {len(root_path)})")).otherwise(F.col(path_col))
+    path = F.col(path_col)
+    at = F.instr(path, root_path)
+    return F.when(at > 0, path.substr(at + F.lit(len(root_path)), F.length(path))).otherwise(path)
 
 
 def lines_of_files(files: DataFrame, root: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Properties: the split matches a plain reference model; results ignore partitioning and repeats."""
+"""Properties: the split matches a plain Python model; results ignore partitioning and repeats."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from ordermill.session import scratch_path
 from ordermill.sources.tables import read_modes, read_order_lines, read_people
 
 
-def reference_split(text: str, delimiter: str) -> list[str]:
+def model_split(text: str, delimiter: str) -> list[str]:
     """Split on every delimiter, then drop trailing empty parts; '' stays ['']."""
     if text == "":
         return [""]
@@ -25,12 +25,12 @@ def reference_split(text: str, delimiter: str) -> list[str]:
 
 @settings(max_examples=30, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(st.text(alphabet="ab-,. é\t", max_size=12), min_size=1, max_size=20))
-def test_split_matches_reference(spark, texts):
+def test_split_matches_model(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "v string")
     got = [r.p for r in df.select(split_parts("v", ",").alias("p")).collect()]
-    assert got == [reference_split(t, ",") for t in texts]
+    assert got == [model_split(t, ",") for t in texts]
     got_dash = [r.p for r in df.select(split_parts("v", "-").alias("p")).collect()]
-    assert got_dash == [reference_split(t, "-") for t in texts]
+    assert got_dash == [model_split(t, "-") for t in texts]
 
 
 def test_enrichment_ignores_partitioning_and_repeated_lines(spark, sf0001):
