@@ -18,7 +18,9 @@ joined AS (
     SELECT l.*, s.People, t.mp,
         string_split(rtrim(t.mp, ','), ',') AS tk,
         string_split(rtrim(l.Order_ID, '-'), '-') AS oid,
-        string_split(rtrim(l.Product_ID, '-'), '-') AS pid
+        string_split(rtrim(l.Product_ID, '-'), '-') AS pid,
+        CAST(l.Sales AS FLOAT) + CAST(l.Profit AS FLOAT) AS cost_f,
+        CAST(l.Profit AS FLOAT) / NULLIF(CAST(l.Sales AS FLOAT), 0) AS margin_f
     FROM lines l
     JOIN sheet s ON l.Region = s.person_region
     JOIN tokens t ON l.Order_ID = t.Order_ID
@@ -34,8 +36,10 @@ SELECT Order_Date, Ship_Date, Ship_Mode, Customer_ID, Customer_Name, Segment, Ci
     CAST(NULLIF(pid[3], '') AS BIGINT) AS ProductNumber,
     tk[1] AS Sub_Priority,
     tk[2] AS Sub_Mode,
-    CAST(CAST(CAST(Sales AS FLOAT) + CAST(Profit AS FLOAT) AS FLOAT) AS DOUBLE) AS Cost,
-    CAST(CAST(CAST(Profit AS FLOAT) / NULLIF(CAST(Sales AS FLOAT), 0) AS FLOAT) AS DOUBLE) AS Margin
+    CAST(list_filter(list_transform(range(1, 10), lambda p: printf('%.' || p || 'g', CAST(cost_f AS DOUBLE))),
+        lambda s: CAST(s AS FLOAT) = cost_f)[1] AS DOUBLE) AS Cost,
+    CAST(list_filter(list_transform(range(1, 10), lambda p: printf('%.' || p || 'g', CAST(margin_f AS DOUBLE))),
+        lambda s: CAST(s AS FLOAT) = margin_f)[1] AS DOUBLE) AS Margin
 FROM joined
 )
 SELECT CategoryID, OrderYear, count(*) AS rows, sum(Sales) AS sales, sum(Profit) AS profit,
