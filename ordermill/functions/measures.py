@@ -13,9 +13,27 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Between these magnitudes (normal floats below ten million) the JVM's own
+# float text is the shortest one that reads back as the same float; outside
+# them it may carry extra digits.
+_SHORT_TEXT_RANGE = (1e-37, 1e7)
+
+
 def widen_float(value: Column) -> Column:
-    """A float widened to double through its decimal text."""
-    return value.cast("float").cast("string").cast("double")
+    """A float widened to double through its shortest decimal text.
+
+    The shortest text is the ``%.Ng`` form with the fewest significant digits
+    (1 to 9) that reads back as the same float. Small magnitudes take the
+    JVM's float text directly, which is that form; larger ones search N.
+    """
+    f = value.cast("float")
+    d = f.cast("double")
+    direct = f.cast("string").cast("double")
+    candidates = [F.format_string(f"%.{n}g", d) for n in range(1, 10)]
+    searched = F.coalesce(*[F.when(c.cast("float") == f, c.cast("double")) for c in candidates])
+    low, high = _SHORT_TEXT_RANGE
+    plain = (F.abs(d) >= F.lit(low)) & (F.abs(d) < F.lit(high))
+    return F.when(plain, direct).otherwise(searched)
 
 
 def cost_f32(sales: Column, profit: Column) -> Column:

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
+from ordermill.functions.measures import widen_float
 from ordermill.jobs.enrich import read_enriched_json, reload_enriched_json
 from ordermill.operators import relational as rel
 from ordermill.plans.enrichment import enrich, enriched_orders
@@ -205,3 +208,10 @@ def test_union_keeps_duplicates(spark):
     a = spark.createDataFrame([Row(v="x"), Row(v="y")])
     b = spark.createDataFrame([Row(v="y")])
     assert sorted(r.v for r in rel.union_sources(a, b).collect()) == ["x", "y", "y"]
+
+
+@pytest.mark.parametrize("value", [-3412960256.0, -51225008.0, 543304810496.0, 1.401298464324817e-45, 0.1, 303.8736,
+                                   -0.0, 3.4028234663852886e38, 2.1242744696792215e-4])
+def test_float_widening_uses_shortest_text(spark, value):
+    got = spark.createDataFrame([(value,)], "x double").select(widen_float(F.col("x")).alias("w")).collect()[0].w
+    assert got == float(str(np.float32(value)))
