@@ -30,7 +30,8 @@ def widen_float(value: Column) -> Column:
     d = f.cast("double")
     direct = f.cast("string").cast("double")
     candidates = [F.format_string(f"%.{n}g", d) for n in range(1, 10)]
-    searched = F.coalesce(*[F.when(c.cast("float") == f, c.cast("double")) for c in candidates])
+    searched = F.when(d.isNotNull(), F.coalesce(
+        *[F.when(c.try_cast("float") == f, c.try_cast("double")) for c in candidates]))
     low, high = _SHORT_TEXT_RANGE
     plain = (F.abs(d) >= F.lit(low)) & (F.abs(d) < F.lit(high))
     return F.when(plain, direct).otherwise(searched)
