@@ -106,7 +106,7 @@ def enrich_rows(joined: DataFrame, typed: bool = True) -> DataFrame:
         + measure_rules()
     )
     checked = apply_guard(joined, rules)
-    out = derive_cost_margin(split_product_id(split_order_id(checked)))
+    out = apply_steps(checked, split_order_id, split_product_id, derive_cost_margin)
     if typed:
         out = out.withColumns({name: number_part(name) for name in NUMBER_PARTS})
         return out.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in ENRICHED.fields])

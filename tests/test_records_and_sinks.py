@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordermill.functions.guards import guarded, is_guard_failure
+from ordermill.operators.enrich import edit_fields
 from ordermill.operators.records import (
     filter_header_lines,
     json_to_rows,
@@ -16,6 +17,7 @@ from ordermill.operators.records import (
 )
 from ordermill.schemas import ORDER_LINES
 from ordermill.session import unique_table_name
+from ordermill.sources.tables import scan_sql_query, scan_table
 from ordermill.sinks.tables import append_create, append_existing, create_empty, merge_new_rows, replace_table
 
 SMALL = T.StructType([T.StructField("line", T.StringType())])
@@ -140,3 +142,18 @@ def test_merge_holds_each_row_once(spark):
     assert sorted(spark.table(t).collect(), key=str) == sorted(first.distinct().collect(), key=str)
     merge_new_rows(spark.createDataFrame([("a", None), ("c", 2)], "v string, n int"), t)
     assert spark.table(t).count() == 3
+
+
+def test_table_and_sql_sources(spark, sf0001):
+    name = unique_table_name("lines")
+    spark.read.parquet(f"{sf0001}/order_lines.parquet").write.saveAsTable(name)
+    aliased = scan_table(spark, name, "o")
+    assert aliased.select("o.Row_ID").count() == spark.table(name).count()
+    per_region = scan_sql_query(spark, f"SELECT Region, count(*) AS n FROM {name} GROUP BY Region")
+    assert sum(r.n for r in per_region.collect()) == spark.table(name).count()
+
+
+def test_edit_fields_sets_and_drops(spark):
+    df = spark.createDataFrame([(1, "a", "x")], "n int, s string, gone string")
+    out = edit_fields(df, {"s": F.upper("s"), "m": F.col("n") + 1}, drop=["gone"])
+    assert out.columns == ["n", "s", "m"] and tuple(out.collect()[0]) == (1, "A", 2)
