@@ -47,6 +47,10 @@ def build_parser() -> argparse.ArgumentParser:
     p = jobs.add_parser("enrich-merge", help="merge enriched rows into a table, each row once")
     _inputs(p)
     p.add_argument("--target", required=True)
+    p = jobs.add_parser("enrich-by-month", help="write enriched rows to a table partitioned by order month, "
+                                                 "replacing the months the input covers")
+    _inputs(p)
+    p.add_argument("--target", required=True)
     p = jobs.add_parser("enrich-json", help="write enriched rows as JSON lines to a folder")
     _inputs(p)
     p.add_argument("--out", required=True)
@@ -110,6 +114,8 @@ def run(args: argparse.Namespace, spark: SparkSession) -> dict:
             enrich_jobs.enrich_to_table(lines, people, modes, args.target)
         elif job == "enrich-merge":
             enrich_jobs.enrich_to_table_rerun_safe(lines, people, modes, args.target)
+        elif job == "enrich-by-month":
+            enrich_jobs.enrich_to_table_by_month(lines, people, modes, args.target)
         else:
             enrich_jobs.enrich_to_json(lines, people, modes, args.out)
         return {"job": job}

@@ -8,15 +8,16 @@ and the sink's commit protocol then publishes nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordermill.jobs.load import load_with_quarantine, loaded_rows
 from ordermill.operators.records import json_to_rows
 from ordermill.operators.relational import union_order_sources
 from ordermill.plans.enrichment import enrich
-from ordermill.schemas import ENRICHED, ENRICHED_TEXT, ORDER_COLUMNS
+from ordermill.schemas import ENRICHED, ENRICHED_BY_MONTH, ENRICHED_TEXT, ORDER_COLUMNS, ORDER_MONTH
 from ordermill.session import scratch_path, unique_table_name
 from ordermill.sinks.files import write_json_lines
-from ordermill.sinks.tables import append_create, merge_new_rows
+from ordermill.sinks.tables import append_create, merge_new_rows, replace_partitions
 from ordermill.sources.tables import read_export_lines, read_modes, read_order_lines, read_people
 
 
@@ -34,6 +35,20 @@ def enrich_to_table_rerun_safe(lines: DataFrame, people: DataFrame, modes: DataF
     merge_new_rows(enrich(lines, people, modes), target, ENRICHED)
 
 
+def enrich_to_table_by_month(lines: DataFrame, people: DataFrame, modes: DataFrame, target: str) -> None:
+    """Write the enriched rows into ``target`` partitioned by order month, replacing the months they cover.
+
+    The input is taken as the whole of each month it holds: a month's
+    partition becomes exactly the enrichment of that month's lines, and
+    months without input lines keep their rows. A rerun therefore never
+    duplicates rows, and correcting one month rewrites that month only,
+    instead of comparing the new rows with the whole table. A failing row
+    fails the job and no month changes.
+    """
+    rows = enrich(lines, people, modes).withColumn(ORDER_MONTH, F.date_format("Order_Date", "yyyy-MM"))
+    replace_partitions(rows, target, [ORDER_MONTH], ENRICHED_BY_MONTH)
+
+
 def enrich_to_json(lines: DataFrame, people: DataFrame, modes: DataFrame, folder: str) -> None:
     """Write the enriched rows as JSON lines into ``folder``, replacing it.
 
@@ -90,6 +105,15 @@ def enrich_orders_rerun_safe(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(target)
 
 
+def enrich_orders_by_order_date(spark: SparkSession, folder: str) -> DataFrame:
+    """The month-partitioned target after two runs over the same inputs."""
+    target = unique_table_name("enriched_orders_by_month")
+    for _ in range(2):
+        enrich_to_table_by_month(read_order_lines(spark, folder), read_people(spark, folder),
+                                 read_modes(spark, folder), target)
+    return spark.table(target)
+
+
 def load_and_enrich(lines: DataFrame, people: DataFrame, modes: DataFrame, orders_table: str,
                     quarantine_table: str, result_table: str) -> None:
     """Load export lines (quarantining bad ones), then enrich the loaded rows.

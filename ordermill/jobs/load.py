@@ -25,7 +25,14 @@ from ordermill.operators.records import (
     quarantined_lines,
 )
 from ordermill.schemas import LOADED_EXPORTS, ORDER_COLUMNS, ORDER_LINES
-from ordermill.sinks.tables import append_create, append_existing, create_empty, replace_table, table_exists
+from ordermill.sinks.tables import (
+    append_create,
+    append_existing,
+    create_empty,
+    overwrite_partitions,
+    replace_table,
+    table_exists,
+)
 from ordermill.session import shared_dir, spread_for_cpu, unique_table_name
 from ordermill.sources.tables import read_export_lines
 
@@ -113,25 +120,6 @@ def load_with_quarantine(lines: DataFrame, orders_table: str, quarantine_table:
 ROW_BLOCK_SIZE = 1_000_000
 
 
-def _overwrite_partitions(df: DataFrame, table: str) -> None:
-    """Replace exactly the partitions of ``table`` that ``df`` holds rows for."""
-    spark = df.sparkSession
-    key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(key, None)
-    view = unique_table_name("_upsert_batch")
-    df.createOrReplaceTempView(view)
-    try:
-        spark.conf.set(key, "dynamic")
-        columns = ", ".join(f"`{c}`" for c in spark.table(table).columns)
-        spark.sql(f"INSERT OVERWRITE TABLE {table} SELECT {columns} FROM {view}")
-    finally:
-        spark.catalog.dropTempView(view)
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
-
-
 def upsert_by_row_id(lines: DataFrame, target: str) -> None:
     """Merge loaded rows into ``target``, one row per Row_ID.
 
@@ -170,7 +158,7 @@ def upsert_by_row_id(lines: DataFrame, target: str) -> None:
         winners.write.format("parquet").partitionBy("row_block").saveAsTable(target)
         return
     shared_dir(spark)
-    _overwrite_partitions(winners.checkpoint(eager=True), target)
+    overwrite_partitions(winners.checkpoint(eager=True), target)
 
 
 def load_new_files(lines: DataFrame, orders_table: str, quarantine_table: str, manifest_table: str) -> str:

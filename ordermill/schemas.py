@@ -85,6 +85,10 @@ ENRICHED_TEXT = T.StructType(
      for f in ENRICHED.fields]
 )
 
+# The enrichment as a table partitioned by order month (``yyyy-MM`` of Order_Date).
+ORDER_MONTH = "order_month"
+ENRICHED_BY_MONTH = T.StructType(ENRICHED.fields + [T.StructField(ORDER_MONTH, T.StringType())])
+
 PEOPLE = T.StructType([
     T.StructField("string_field_0", T.StringType()),
     T.StructField("string_field_1", T.StringType()),

@@ -1,4 +1,4 @@
-"""Catalog-table sinks: append, create-or-replace, append-to-existing, merge.
+"""Catalog-table sinks: append, create-or-replace, append-to-existing, merge, partition replace.
 
 Each write is one Spark job under the file commit protocol, so a job that
 fails (for example on a guard) publishes none of its files and the target
@@ -109,3 +109,46 @@ def merge_new_rows(df: DataFrame, table: str, schema: T.StructType | None = None
     # Cut the lineage so the insert does not read the table it writes to.
     shared_dir(spark)
     new_rows.checkpoint(eager=True).write.insertInto(table)
+
+
+def overwrite_partitions(df: DataFrame, table: str) -> None:
+    """Replace exactly the partitions of ``table`` that ``df`` holds rows for.
+
+    Columns are taken by name in the table's order. Dynamic partition
+    overwrite stages the new files and swaps in only the partitions written,
+    on commit; a job that fails changes no partition.
+    """
+    spark = df.sparkSession
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key, None)
+    view = unique_table_name("_partition_batch")
+    df.createOrReplaceTempView(view)
+    try:
+        spark.conf.set(key, "dynamic")
+        columns = ", ".join(f"`{c}`" for c in spark.table(table).columns)
+        spark.sql(f"INSERT OVERWRITE TABLE {table} SELECT {columns} FROM {view}")
+    finally:
+        spark.catalog.dropTempView(view)
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+
+
+def replace_partitions(df: DataFrame, table: str, partition_by: list[str],
+                       schema: T.StructType | None = None) -> None:
+    """Write ``df`` into ``table`` partitioned by ``partition_by``, replacing only the partitions it covers.
+
+    Creates the table when missing. Partitions without incoming rows keep
+    their rows, so a rerun over the same input leaves the table as it was
+    and a run over some partitions' rows leaves the others alone. The rows
+    are rebalanced on the partition columns first: adaptive execution then
+    writes files of about the advisory size per partition, splitting a hot
+    partition over several tasks instead of writing it from one.
+    """
+    spark = df.sparkSession
+    out = (conform(df, schema) if schema is not None else df).hint("rebalance", *partition_by)
+    if not table_exists(spark, table):
+        out.write.mode("errorifexists").format("parquet").partitionBy(*partition_by).saveAsTable(table)
+        return
+    overwrite_partitions(out, table)

@@ -32,6 +32,10 @@ def test_enrich_table_and_json_jobs(spark, sf0001, tmp_path):
     out = str(tmp_path / "json")
     run(build_parser().parse_args(["enrich-json", *inputs, f"--out={out}"]), spark)
     assert spark.read.text(out).count() == counted // 2
+    by_month = unique_table_name("cli_enriched_by_month")
+    for _ in range(2):
+        run(build_parser().parse_args(["enrich-by-month", *inputs, f"--target={by_month}"]), spark)
+    assert spark.table(by_month).count() == counted // 2
 
 
 def test_load_jobs_over_a_landing_folder(spark, sf0001, tmp_path):

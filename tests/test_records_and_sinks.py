@@ -18,7 +18,14 @@ from ordermill.operators.records import (
 from ordermill.schemas import ORDER_LINES
 from ordermill.session import unique_table_name
 from ordermill.sources.tables import scan_sql_query, scan_table
-from ordermill.sinks.tables import append_create, append_existing, create_empty, merge_new_rows, replace_table
+from ordermill.sinks.tables import (
+    append_create,
+    append_existing,
+    create_empty,
+    merge_new_rows,
+    replace_partitions,
+    replace_table,
+)
 
 SMALL = T.StructType([T.StructField("line", T.StringType())])
 NAMES = ["a", "b", "c"]
@@ -144,6 +151,23 @@ def test_merge_holds_each_row_once(spark):
     assert spark.table(t).count() == 3
 
 
+def test_replace_partitions_rewrites_only_the_partitions_given(spark):
+    t = unique_table_name("t_months")
+    months = "v string, m string"
+    first = spark.createDataFrame([("a", "2014-01"), ("b", "2014-01"), ("b", "2014-01"), ("c", "2014-02"),
+                                   ("n", None)], months)
+    replace_partitions(first, t, ["m"])
+    replace_partitions(first, t, ["m"])
+    assert sorted(spark.table(t).collect(), key=str) == sorted(first.collect(), key=str)
+    replace_partitions(spark.createDataFrame([("d", "2014-01")], months), t, ["m"])
+    expected = [("c", "2014-02"), ("d", "2014-01"), ("n", None)]
+    assert sorted(((r.v, r.m) for r in spark.table(t).collect()), key=str) == sorted(expected, key=str)
+    with pytest.raises(Exception) as err:
+        replace_partitions(_failing(spark, 3).withColumn("m", F.lit("2014-02")), t, ["m"])
+    assert is_guard_failure(err.value)
+    assert sorted(((r.v, r.m) for r in spark.table(t).collect()), key=str) == sorted(expected, key=str)
+
+
 def test_table_and_sql_sources(spark, sf0001):
     name = unique_table_name("lines")
     spark.read.parquet(f"{sf0001}/order_lines.parquet").write.saveAsTable(name)
