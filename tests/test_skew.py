@@ -1,4 +1,4 @@
-"""A hot order (most lines, thousands of modes rows) gives the same rows as a cold one."""
+"""Hot keys: a hot order gives the same rows as a cold one; a hot month is written by several tasks."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from ordermill.operators.relational import order_tokens
 from ordermill.plans.enrichment import enrich
 from ordermill.schemas import MODES, ORDER_COLUMNS, PEOPLE
+from ordermill.session import unique_table_name
+from ordermill.sinks.tables import replace_partitions
 
 
 def test_hot_order_is_enriched_with_bounded_token_work(spark):
@@ -46,3 +48,32 @@ def test_hot_order_is_enriched_with_bounded_token_work(spark):
     assert out.count() == expected_rows
     got = {(r.Sub_Priority, r.Sub_Mode) for r in out.where(F.col("OrderType") == "HOT").select("Sub_Priority", "Sub_Mode").distinct().collect()}
     assert got == {("Critical", "Medium")}
+
+
+def test_hot_month_is_written_by_several_tasks(spark):
+    # A third of the rows fall in one month; the rest spread over 24 months. The
+    # input is one partition, so only the sink's own rebalancing can spread a month.
+    rows = spark.range(60_000).select(
+        F.col("id"),
+        F.when(F.col("id") % 3 == 0, F.lit("2014-01"))
+        .otherwise(F.format_string("20%02d-%02d", (F.col("id") % 2 + 15).cast("int"), (F.col("id") % 12 + 1).cast("int")))
+        .alias("order_month"),
+        F.sha2(F.col("id").cast("string"), 256).alias("payload"),
+    ).coalesce(1)
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, "64k")
+    try:
+        t = unique_table_name("t_hot_month")
+        replace_partitions(rows, t, ["order_month"])
+        replace_partitions(rows, t, ["order_month"])
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+    written = spark.table(t)
+    assert written.count() == 60_000
+    assert written.where(F.col("order_month") == "2014-01").count() == 20_000
+    hot_files = [f for f in written.inputFiles() if "order_month=2014-01" in f]
+    assert len(hot_files) > 1
