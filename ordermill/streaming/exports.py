@@ -18,7 +18,7 @@ days like any other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -113,20 +113,43 @@ def start_export_load(spark: SparkSession, root: str, orders_table: str, quarant
     return _start(lines, sink, checkpoint, "export_load", available_now)
 
 
+def line_digest(df: DataFrame, columns: list[str]) -> Column:
+    """A 256-bit digest of ``columns``: rows equal on them get equal digests.
+
+    The row is rendered as JSON with its field names, where a NULL leaves
+    its field out, so NULL and empty text stay apart; a negative zero is
+    taken as zero, as grouping takes it. At 256 bits a collision among any
+    realistic number of lines is out of reach, unlike a 64-bit hash.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+
+    def normalized(name: str) -> Column:
+        c = F.col(name)
+        if isinstance(types[name], (T.DoubleType, T.FloatType)):
+            return F.when(c == 0, F.lit(0.0).cast(types[name])).otherwise(c).alias(name)
+        return c
+
+    return F.unhex(F.sha2(F.to_json(F.struct(*[normalized(n) for n in columns])), 256))
+
+
 def start_export_enrichment(spark: SparkSession, root: str, people: DataFrame, modes: DataFrame,
                             result_table: str, checkpoint: str, available_now: bool = True,
                             files_per_batch: int = 1) -> StreamingQuery:
     """Enrich each landing file's loadable rows and append new enriched rows.
 
     Lines repeated in later files are dropped by the stream's de-duplication
-    state (keyed on the 23 line columns), so each distinct line is enriched
-    once. The order tokens are computed once from the fixed ``modes`` and
+    state, so each distinct line is enriched once. The state is keyed on a
+    32-byte digest of the 23 line columns rather than on the columns
+    themselves, which keeps it about a tenth of the size; it still holds one
+    entry per distinct line, since a line may be re-exported at any time. The order tokens are computed once from the fixed ``modes`` and
     checkpointed to the shared folder for the stream-static join.
     """
     tokens = order_tokens(modes).checkpoint(eager=True)
     lines = lines_of_files(landing_stream(spark, root, files_per_batch), root)
     loaded = load_rows(classify_export_lines(lines).where(F.col("_reason").isNull()))
-    fresh = loaded.select(*LINE_KEY_COLUMNS).dropDuplicates(LINE_KEY_COLUMNS)
+    keyed = loaded.select(*LINE_KEY_COLUMNS)
+    keyed = keyed.withColumn("_line_key", line_digest(keyed, LINE_KEY_COLUMNS))
+    fresh = keyed.dropDuplicates(["_line_key"]).drop("_line_key")
     enriched = enrich_collapsed(fresh, people, tokens)
 
     def sink(batch: DataFrame, batch_id: int) -> None:

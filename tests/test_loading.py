@@ -170,3 +170,16 @@ def test_quarantine_reasons_add_up(spark, sf001):
     per_reason = quarantine_reasons(spark, sf001).collect()
     assert sum(r.lines for r in per_reason) == load.export_line_errors(lines).count()
     assert all((r.reason == "too_many_fields") == (r.column is None) for r in per_reason)
+
+
+def test_line_digest_matches_row_equality(spark):
+    rows = spark.createDataFrame(
+        [("a", None, 0.0), ("a", "", 0.0), ("a", None, -0.0), ("a", None, 0.0), ("b", None, 1.5), (None, "a", 1.5)],
+        "x string, y string, z double",
+    )
+    digests = [r.d for r in rows.select(streams.line_digest(rows, ["x", "y", "z"]).alias("d")).collect()]
+    assert all(len(d) == 32 for d in digests)
+    # NULL and empty text differ; negative zero equals zero; equal rows agree.
+    assert digests[0] != digests[1]
+    assert digests[0] == digests[2] == digests[3]
+    assert len({bytes(d) for d in digests}) == 4
