@@ -10,20 +10,29 @@ many files is read in parallel, one task per file group.
 
 The same transform serves batch reads and file streams: ``lines_of_files``
 works on any DataFrame with ``path``, ``modificationTime`` and ``content``.
+
+A batch folder holding a file larger than ``SPLIT_ABOVE_BYTES`` is read
+instead by Spark's line reader, which splits large files over many tasks;
+``split_lines`` restores the line numbers and byte-order marks that reader
+does not give, with the same result.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ordermill.functions.text import split_parts
 from ordermill.schemas import ORDER_COLUMNS
-from ordermill.session import broadcast_if_small
+from ordermill.session import BROADCAST_ROW_LIMIT, broadcast_if_small
 
 # A byte-order mark that may open a file's first line.
 BOM = "\ufeff"
 
+# Folders with a file above this size are read by the splitting line reader.
+SPLIT_ABOVE_BYTES = 512 * 1024 * 1024
+
 
 def _root_path(root: str) -> str:
     """The folder's path without a URI scheme or trailing slash."""
@@ -76,9 +85,70 @@ def read_landing_files(spark: SparkSession, root: str, glob: str = "*.csv") -> D
             .load(root))
 
 
-def scan_landing_lines(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFrame:
-    """Every line of every export file under ``root``, header and blank lines included."""
-    return lines_of_files(read_landing_files(spark, root, glob), root)
+def split_lines(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFrame:
+    """The rows of ``lines_of_files`` read by Spark's splitting line reader.
+
+    Each split's lines come in file order, so a line's number is the count
+    of lines in the file's earlier splits plus its place in its own split
+    (its ``monotonically_increasing_id`` minus the split's first). The
+    per-split counts are one row per split, a small table whose row count is
+    bounded from the file listing (at most one partial split per file plus
+    one full split per partition) before anything is read, so it is
+    broadcast only under that bound. The reader drops a leading byte-order
+    mark; a file had one when its size exceeds the bytes of its lines and
+    line ends by two or three.
+    """
+    raw = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
+           .option("pathGlobFilter", glob).text(root))
+    numbered = raw.select(
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.col("_metadata.file_size").alias("_size"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.monotonically_increasing_id().alias("_id"),
+        F.col("value").alias("_raw"),
+    )
+    splits = numbered.groupBy("_path", "_block").agg(
+        F.min("_id").alias("_first_id"),
+        F.count(F.lit(1)).alias("_n"),
+        F.sum(F.octet_length("_raw")).alias("_bytes"),
+        F.max("_size").alias("_size"),
+    )
+    in_file = Window.partitionBy("_path")
+    earlier = in_file.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    unread = F.max("_size").over(in_file) - F.sum("_bytes").over(in_file) - F.sum("_n").over(in_file)
+    offsets = splits.select(
+        "_path", "_block", "_first_id",
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
+        (unread >= 2).alias("_bom"),
+    )
+    bound = len(raw.inputFiles()) + raw.rdd.getNumPartitions()
+    if bound <= BROADCAST_ROW_LIMIT:
+        offsets = F.broadcast(offsets)
+    joined = numbered.join(offsets, ["_path", "_block"], "inner")
+    line_no = F.col("_before") + (F.col("_id") - F.col("_first_id")) + 1
+    text = F.regexp_replace("_raw", "\r$", "")
+    return joined.select(
+        relative_path("_path", root).alias("export_file"),
+        line_no.cast("long").alias("line_no"),
+        F.when((line_no == 1) & F.col("_bom"), F.concat(F.lit(BOM), text)).otherwise(text).alias("line"),
+        "landed_at",
+    )
+
+
+def scan_landing_lines(spark: SparkSession, root: str, glob: str = "*.csv",
+                       split_above: int = SPLIT_ABOVE_BYTES) -> DataFrame:
+    """Every line of every export file under ``root``, header and blank lines included.
+
+    Files are read whole unless one is larger than ``split_above`` bytes;
+    then the folder is read by the splitting line reader (``split_lines``).
+    Both give the same rows.
+    """
+    files = read_landing_files(spark, root, glob)
+    largest = files.agg(F.max("length")).first()[0]
+    if largest is not None and largest > split_above:
+        return split_lines(spark, root, glob)
+    return lines_of_files(files, root)
 
 
 def read_csv_with_header(lines: DataFrame, wanted: list[str] = ORDER_COLUMNS) -> DataFrame:

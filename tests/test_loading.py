@@ -63,6 +63,52 @@ def test_landing_round_trip_equals_table(spark, sf0001, tmp_path):
     assert scanned.exceptAll(table).count() == 0 and table.exceptAll(scanned).count() == 0
 
 
+def _with_tiny_splits(spark, size, action):
+    """Run ``action`` with file splits of ``size`` bytes, so every file spans many splits."""
+    key = "spark.sql.files.maxPartitionBytes"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, str(size))
+    try:
+        return action()
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+
+
+def test_split_reader_gives_the_whole_file_rows(spark, tmp_path):
+    # Made-up export files for the test: a BOM, an empty line, CRLF ends, a repeated
+    # header, a file without a final line end, an empty file, and a longer file.
+    root = str(tmp_path / "landing")
+    _write(root, "a/x.csv", "\ufeff" + HEADER + "\n1,A-1-1\n\n2,A-1-2\n" + HEADER + "\n")
+    _write(root, "b/y.csv", HEADER + "\r\n3,B-1-1\r\nlast line without end")
+    _write(root, "b/bom_no_end.csv", "\ufeffonly,line")
+    _write(root, "b/empty.csv", "")
+    _write(root, "c/long.csv", "".join(f"{i},C-{i}-{'é' * (i % 5)}\n" for i in range(400)))
+
+    def rows(split_above):
+        df = scan_landing_lines(spark, root, split_above=split_above)
+        return sorted((r.export_file, r.line_no, r.line, r.landed_at) for r in df.collect())
+
+    whole = rows(1 << 40)
+    split = _with_tiny_splits(spark, 64, lambda: rows(0))
+    assert len(whole) == 5 + 3 + 1 + 400
+    assert split == whole
+
+
+def test_split_reader_round_trip_equals_table(spark, sf0001, tmp_path):
+    root = str(tmp_path / "landing")
+    _land_table(sf0001, root)
+    table = read_export_lines(spark, sf0001).select("export_file", "line_no", "line")
+
+    def differences():
+        scanned = scan_landing_lines(spark, root, split_above=0).select("export_file", "line_no", "line")
+        return scanned.exceptAll(table).count() + table.exceptAll(scanned).count()
+
+    assert _with_tiny_splits(spark, 64 * 1024, differences) == 0
+
+
 def test_read_csv_with_header_names_columns_per_file(spark, tmp_path):
     root = str(tmp_path / "landing")
     _write(root, "one.csv", "Row_ID,Order_ID\n1,A\nRow_ID,Order_ID\n2,B\n")
