@@ -59,7 +59,9 @@ def lines_of_files(files: DataFrame, root: str) -> DataFrame:
     empty piece after a final line end is not a line. ``landed_at`` is the
     file's modification time.
     """
-    text = F.decode(F.col("content"), "UTF-8")
+    # A cast keeps the bytes as they are, as the line reader does; bytes that
+    # are not UTF-8 read as U+FFFD instead of failing the whole load.
+    text = F.col("content").cast("string")
     pieces = F.split(text, "\n", -1)
     # Split each file once, before exploding, so a file's text is never
     # carried along with (or re-split for) each of its lines.

@@ -86,6 +86,9 @@ def test_split_reader_gives_the_whole_file_rows(spark, tmp_path):
     _write(root, "b/bom_no_end.csv", "\ufeffonly,line")
     _write(root, "b/empty.csv", "")
     _write(root, "c/long.csv", "".join(f"{i},C-{i}-{'é' * (i % 5)}\n" for i in range(400)))
+    # Bytes that are not UTF-8 (made up for the test) read as replacement characters.
+    with open(os.path.join(root, "c", "bad_bytes.csv"), "wb") as f:
+        f.write(b"a,b\n1,\xff\xfeX\n2,ok\n")
 
     def rows(split_above):
         df = scan_landing_lines(spark, root, split_above=split_above)
@@ -93,7 +96,8 @@ def test_split_reader_gives_the_whole_file_rows(spark, tmp_path):
 
     whole = rows(1 << 40)
     split = _with_tiny_splits(spark, 64, lambda: rows(0))
-    assert len(whole) == 5 + 3 + 1 + 400
+    assert len(whole) == 5 + 3 + 1 + 400 + 3
+    assert ("c/bad_bytes.csv", 2, "1,\ufffd\ufffdX") in [r[:3] for r in whole]
     assert split == whole
 
 
