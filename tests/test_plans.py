@@ -1,9 +1,10 @@
-"""Plan shape: no Python in the jobs, pruned scans, bounded per-order work."""
+"""Plan shape: no Python in the jobs, pruned scans, bounded per-order work, unshuffled line scans."""
 
 from __future__ import annotations
 
 from ordermill.jobs.load import loaded_rows
 from ordermill.plans.enrichment import enriched_orders
+from ordermill.sources.landing import split_lines
 from ordermill.sources.tables import read_export_lines
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
@@ -34,3 +35,17 @@ def test_load_plan_has_no_python_and_no_key_shuffle(spark, sf0001):
     assert not any(node in plan for node in PYTHON_NODES)
     assert "hashpartitioning" not in plan
     assert "Generate" in plan
+
+
+def test_split_landing_scan_shuffles_only_split_counts(spark, tmp_path):
+    # A made-up export file of numbered lines.
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    (folder / "x.csv").write_text("".join(f"{i},x\n" for i in range(2000)), encoding="utf-8")
+    plan = _plan(split_lines(spark, str(folder)))
+    assert not any(node in plan for node in PYTHON_NODES)
+    assert "BroadcastHashJoin" in plan
+    # The scan that yields the lines feeds the join directly; only the scan
+    # for per-split counts sits under an exchange.
+    lines_side = plan.split("BroadcastExchange")[0]
+    assert "FileScan text" in lines_side and "Exchange" not in lines_side.split("BroadcastHashJoin")[1]
