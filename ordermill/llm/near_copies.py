@@ -5,17 +5,18 @@ that are similar enough must share shingles among the first few of each. How
 many are indexed is chosen for each document: a longer prefix costs more
 index rows, but then more of them must be shared before a pair is verified.
 
-Only what the components of links need is verified. Equal sets are one node.
-Each node is first tried against the smallest node it shares shingles with,
-which joins large groups of near copies at once; then every pair that may
-link and is not yet in one component is verified.
+Equal sets are one node. Nodes that meet in a shingle which many nodes index
+form a crowd: its sets are compared block by block, and only a forest of the
+links leaves a task. All other candidates are paired by a join on shingles
+that few nodes index. Pairs of one crowd share all their blocks, and pairs
+apart share no crowded shingle, so no link is lost.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -40,6 +41,17 @@ MOST_SHARED = 16
 # Cost of comparing one shingle of a pair's sets, against one index row's.
 _VERIFY_COST = 0.05
 
+# A shingle indexed by more nodes than this makes them one crowd, compared in
+# blocks; up to this many are paired by a join.
+CROWD = 32
+
+# Most sets and shingles of a block on average.
+BLOCK_SETS = 1000
+BLOCK_SHINGLES = 1 << 20
+
+# Shingles counted at a time when a block's sets are compared.
+_COLUMNS = 4096
+
 _BYTES_PER_WORD = 5
 
 _SETS = ("doc_id long, n_shingles long, digest binary, required int, prefix array<long>, shingles array<long>")
@@ -95,51 +107,84 @@ def _shingle_sets(docs: DataFrame, percent: int, group_bytes: int) -> DataFrame:
     return grouped.cogroup(holders.groupBy("grp")).applyInArrow(describe, _SETS)
 
 
-def _may_link(percent: int) -> Column:
-    """Sizes that allow the similarity."""
-    return F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
-
-
 def _verified(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough."""
     sets = nodes.select("node", "shingles")
-    both = (pairs.select("a", "b")
-            .join(sets.withColumnsRenamed({"node": "a", "shingles": "left"}), "a")
+    both = (pairs.join(sets.withColumnsRenamed({"node": "a", "shingles": "left"}), "a")
             .join(sets.withColumnsRenamed({"node": "b", "shingles": "right"}), "b"))
     common = F.size(F.array_intersect("left", "right"))
     return both.where(common * 100 >= (F.size("left") + F.size("right") - common) * percent).select("a", "b")
 
 
 def _side(index: DataFrame, name: str) -> DataFrame:
-    return index.select("token", *(F.col(c).alias(f"{c}_{name}") for c in index.columns if c != "token"))
+    return index.select("token", *(F.col(c).alias(f"{c}_{name}") for c in ("node", "crowd", "n", "required")))
+
+
+def _forest(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Edges (node, smallest node of its component) of the links among a few thousand sets."""
+    sizes = np.array([len(s) for s in sets])
+    tokens, column, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row, shared = np.repeat(np.arange(len(sets)), sizes), holders[column] > 1
+    row, column = row[shared], (np.cumsum(holders > 1) - 1)[column[shared]]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for first in range(0, int(column.max(initial=-1)) + 1, _COLUMNS):
+        held = np.zeros((len(sets), _COLUMNS), np.float32)
+        here = (column >= first) & (column < first + _COLUMNS)
+        held[row[here], column[here] - first] = 1
+        common += held @ held.T
+    linked = common * 100 >= (sizes[:, None] + sizes[None, :] - common) * percent
+    edges, left = [], np.ones(len(sets), bool)
+    for start in np.argsort(nodes):
+        if not left[start]:
+            continue
+        reached, todo = [], [start]
+        left[start] = False
+        while todo:
+            found = np.flatnonzero(linked[todo.pop()] & left)
+            left[found] = False
+            todo.extend(found)
+            reached.extend(found)
+        edges.extend((int(nodes[x]), int(nodes[start])) for x in reached)
+    return edges
+
+
+def _links_in_crowds(nodes: DataFrame, crowds: DataFrame, percent: int) -> DataFrame:
+    """Links within each crowd, compared block by block.
+
+    A crowd is dealt into blocks of bounded size, and each task takes the
+    sets of two blocks. It returns a forest, never the pairs.
+    """
+    sizes = crowds.join(nodes.select("node", "n_shingles"), "node").groupBy("crowd").agg(
+        F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
+    dealt = (crowds.join(sizes, "crowd").withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .where("own != other OR blocks = 1")
+             .select("node", "crowd", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
 
+    def compare(rows):
+        found = _forest(rows["node"].to_numpy(), [s.values.to_numpy().view(np.uint64) for s in rows["shingles"]], percent)
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
-def _enough_shared(matches: DataFrame, percent: int) -> DataFrame:
-    """Pairs of nodes from rows for each shingle that both indexed."""
-    return (matches.where(_may_link(percent)).groupBy("node_a", "node_b")
-            .agg(F.count("*").alias("shared"), F.first(F.least("required_a", "required_b")).alias("required"))
-            .where("shared >= required").select(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "shared"))
+    return dealt.join(nodes.select("node", "shingles"), "node").groupBy("crowd", "i", "j").applyInArrow(
+        compare, "a long, b long")
 
 
 def _links(nodes: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) between nodes, enough of them to connect every component."""
     index = nodes.select("node", F.col("n_shingles").alias("n"), "required", F.explode("prefix").alias("token"))
-    least = index.groupBy("token").agg(F.min(F.struct("node", "n", "required")).alias("hub"), F.count("*").alias("k"))
-    hubs = least.where("k > 1").select("token", F.col("hub.node").alias("node_b"), F.col("hub.n").alias("n_b"),
-                                       F.col("hub.required").alias("required_b"))
-    tried = _enough_shared(_side(index, "a").join(hubs, "token").where("node_a > node_b"), percent)
-    closest = tried.groupBy("a").agg(F.max(F.struct("shared", "b")).alias("best")).select("a", "best.b")
-    first = staged(_verified(closest, nodes, percent), "near-copy-links")
-
-    known = components(first)
-    labelled = (index.join(known, "node", "left")
-                .withColumn("component", F.coalesce("component", "node")))
-    split = (labelled.groupBy("token").agg(F.min("component").alias("main"), F.max("component").alias("last"))
-             .where("main < last").select("token", "main"))
-    apart = labelled.join(split, "token")
-    rest = _side(apart.where("component > main").drop("main"), "a")
-    pairs = rest.join(_side(apart.drop("main"), "b"), "token").where("component_a > component_b")
-    return first.unionByName(_verified(_enough_shared(pairs, percent), nodes, percent))
+    holders = index.groupBy("token").agg(F.min("node").alias("hub"), F.count("*").alias("k")).where("k > 1")
+    shared = index.join(holders, "token")
+    crowds = components(shared.where(F.col("k") > CROWD).select(F.col("node").alias("a"), F.col("hub").alias("b")))
+    crowds = crowds.unionByName(crowds.select(F.col("component").alias("node"), "component").distinct())
+    crowds = crowds.withColumnRenamed("component", "crowd")
+    few = shared.where(F.col("k") <= CROWD).join(crowds, "node", "left")
+    pairs = (_side(few, "a").join(_side(few, "b"), "token")
+             .where("node_a > node_b AND NOT crowd_a <=> crowd_b OR node_a > node_b AND crowd_a IS NULL")
+             .where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
+             .groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
+             .agg(F.count("*").alias("shared"), F.first(F.least("required_a", "required_b")).alias("required"))
+             .where("shared >= required").select("a", "b"))
+    return _verified(pairs, nodes, percent).unionByName(_links_in_crowds(nodes, crowds, percent))
 
 
 def link_near_copies(
