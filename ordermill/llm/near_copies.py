@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -212,6 +212,18 @@ def link_near_copies(
     return alone.unionByName(grouped.join(smallest, "component").select("doc_id", "n_shingles", "component_id"))
 
 
+def keep_one_of_each(docs: DataFrame, similar_percent: int = SIMILAR_PERCENT) -> DataFrame:
+    """``docs`` with only the smallest ``doc_id`` of each group of near copies; all columns stay.
+
+    ``doc_id`` is taken as the key. Of rows equal in ``doc_id`` and text one
+    stays; rows without a ``doc_id`` all stay.
+    """
+    copies = link_near_copies(docs, similar_percent).where("doc_id <> component_id").select("doc_id").distinct()
+    same = Window.partitionBy("doc_id", "__text").orderBy("__text")
+    return (docs.join(copies, "doc_id", "left_anti").withColumn("__text", F.xxhash64("text"))
+            .withColumn("__copy", F.row_number().over(same)).where("doc_id IS NULL OR __copy = 1").select(*docs.columns))
+
+
 def corpus_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The near-copy group of every document."""
     return link_near_copies(documents(spark, folder))
