@@ -44,15 +44,12 @@ def _printable_bytes() -> dict[str, int]:
 
 
 class Vocabulary:
-    """A byte-level vocabulary; sent to tasks as its JSON text and prepared there once."""
+    """A byte-level vocabulary from its JSON definition; its tables are built on first use."""
 
     def __init__(self, definition: str):
         self.definition = definition
         self._ready = False
 
-    def __getstate__(self) -> dict:
-        return {"definition": self.definition, "_ready": False}
-
     def prepare(self) -> Vocabulary:
         if self._ready:
             return self
@@ -171,16 +168,23 @@ def _slices(batches):
             yield batch.slice(start, _TEXTS)
 
 
+def _prepared(shared: dict) -> Vocabulary:
+    """The vocabulary of a broadcast, built once per worker and kept in it."""
+    if "ready" not in shared:
+        shared["ready"] = Vocabulary(shared["definition"]).prepare()
+    return shared["ready"]
+
+
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id`` and ``ids``, the token ids of the whole ``text``, one row per input row.
 
     A NULL or empty text has no ids. Other columns are ignored. The
     vocabulary is broadcast; its size does not depend on the data.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": vocabulary.definition})
 
     def encode(batches):
-        encoder = shared.value.prepare()
+        encoder = _prepared(shared.value)
         for rows in _slices(batches):
             found = [encoder.encode(t.as_py() or "") for t in rows["text"]]
             ids = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum([len(f) for f in found])]).astype(np.int32),
@@ -192,10 +196,10 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``encoded`` (``doc_id``, ``ids``) with ``text``, the decoded ids; NULL ids give an empty text."""
-    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = encoded.sparkSession.sparkContext.broadcast({"definition": vocabulary.definition})
 
     def decode(batches):
-        decoder = shared.value.prepare()
+        decoder = _prepared(shared.value)
         for rows in _slices(batches):
             texts = [decoder.decode(ids.values.to_numpy() if ids.is_valid else np.empty(0, np.int32)) for ids in rows["ids"]]
             yield pa.RecordBatch.from_arrays([rows["doc_id"], rows["ids"], pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
