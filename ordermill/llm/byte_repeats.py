@@ -54,7 +54,8 @@ class _Runs:
 
     def __init__(self, group: pa.Table, window: int, occurrences: bool = False):
         self.window = window
-        rows = list(tallies.texts(group))
+        # Runs are also cut where slabs end, so every pass needs the same order.
+        rows = sorted(tallies.texts(group), key=lambda row: (row[0] is None, row[0] or 0, row[1]))
         self.ids, self.text = [i for i, _ in rows], b"".join(t for _, t in rows)
         self.ends = np.cumsum([len(t) for _, t in rows])
         self.firsts = self.ends - [len(t) for _, t in rows]
