@@ -29,7 +29,10 @@ WINDOW_BYTES = 400
 _KEY_BYTES = 64
 
 # Runs of one key that one task may sort.
-MOST_RUNS = 4096
+MOST_RUNS = 1024
+
+# Bytes of all texts for each task that sorts; most of them are unique and not sorted.
+_BUCKET_BYTES = 1 << 20
 
 # Windows hashed at a time.
 _SLAB = 1 << 18
@@ -133,7 +136,7 @@ def remove_repeated_bytes(
     size = text_bytes(docs)
     grouped = in_groups(docs, size, group_bytes).groupBy("grp")
     bits = tallies.range_bits(size / 80)
-    bucket_bits = max(0, int(np.ceil(np.log2(max(1, size / group_bytes)))))
+    bucket_bits = max(0, int(np.ceil(np.log2(max(1, size / _BUCKET_BYTES)))))
 
     def ask(key, group):
         runs = _Runs(group, window_bytes, occurrences=True)
