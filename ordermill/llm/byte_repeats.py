@@ -39,6 +39,9 @@ _SLAB = 1 << 18
 
 _HASH_OF_BYTE = np.random.default_rng(400).integers(0, 1 << 64, 256, dtype=np.uint64, endpoint=False)
 
+# Least hashes are small numbers; times this odd one they spread over all ranges.
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
+
 _PIECES = "grp int, bucket int, digests binary, pieces array<binary>, windows binary"
 _SORTED = "grp int, digests binary, counts binary, starts binary, windows binary"
 
@@ -81,7 +84,7 @@ class _Runs:
         stops = np.minimum(np.append(starts[1:], len(data)), np.append(self.ends, 0)[owner] - window + 1)[inside]
         self.starts, self.stops, self.owner = starts[inside], stops, owner[inside]
         run = np.searchsorted(places, self.starts, "right") - 1
-        self.keys, self.times = keys[run], np.array(times, np.int64)[run] if occurrences else None
+        self.keys, self.times = keys[run] * _SPREAD, np.array(times, np.int64)[run] if occurrences else None
         self.digests = np.fromiter((xxh3_64_intdigest(self.piece(i)) for i in range(len(self.starts))), np.uint64, len(self.starts))
 
     def piece(self, run: int) -> bytes:
