@@ -13,21 +13,42 @@ def _eights(text: np.ndarray, beyond: int) -> np.ndarray:
     return out
 
 
+def _hashes(eights: np.ndarray, depth: int) -> np.ndarray:
+    """A hash of the ``depth`` bytes at each place."""
+    out, span = eights, 8
+    while span < depth:
+        step = min(span, depth - span)
+        out = out[:-step] * np.uint64(0x9E3779B97F4A7C15) + out[step:]
+        out ^= out >> np.uint64(32)
+        span += step
+    return out
+
+
 def _sort_directly(starts: np.ndarray, eights: np.ndarray, depth: int) -> np.ndarray:
-    """``starts`` in the order of the ``depth`` bytes that follow each."""
+    """``starts`` in the order of the ``depth`` bytes that follow each.
+
+    Ties are sorted on by the next eight bytes; those equal to the full depth
+    are told by their hashes and left as they are.
+    """
+    whole = _hashes(eights, depth)
     order = starts[np.argsort(eights[starts], kind="stable")]
     keys = eights[order]
     group = np.cumsum(np.concatenate([[0], keys[1:] != keys[:-1]])) if len(order) else keys.astype(np.int64)
     tied = np.arange(len(order))
     for offset in range(8, depth, 8):
-        alone = np.concatenate([[True], group[1:] != group[:-1], [True]])
-        left = ~(alone[1:] & alone[:-1])
+        hashes = whole[order[tied]]
+        mixed = np.zeros(len(tied) and group[-1] + 1, bool)
+        mixed[group[1:][(hashes[1:] != hashes[:-1]) & (group[1:] == group[:-1])]] = True
+        left = mixed[group]
         tied, group = tied[left], group[left]
         if not len(tied):
             break
         keys = eights[order[tied] + offset]
-        new = np.lexsort((keys, group))
-        order[tied], keys = order[tied][new], keys[new]  # groups stay where they are
+        parting = np.zeros(group[-1] + 1, bool)
+        parting[group[1:][(keys[1:] != keys[:-1]) & (group[1:] == group[:-1])]] = True
+        moved = np.flatnonzero(parting[group])  # all others share these bytes
+        new = moved[np.lexsort((keys[moved], group[moved]))]
+        order[tied[moved]], keys[moved] = order[tied[new]], keys[new]  # groups stay where they are
         group = np.cumsum(np.concatenate([[0], (group[1:] != group[:-1]) | (keys[1:] != keys[:-1])]))
     return order
 
