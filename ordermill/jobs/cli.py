@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermill.jobs import enrich as enrich_jobs
 from ordermill.jobs import load as load_jobs
 from ordermill.session import get_session
-from ordermill.sinks.tables import replace_table
-from ordermill.sources.landing import scan_landing_lines
+from ordermill.sinks.tables import replace_table, table_exists
+from ordermill.sources.landing import scan_landing_lines, scan_new_landing_lines
 from ordermill.streaming import exports as streams
 
 
@@ -64,6 +64,7 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("--landing", required=True)
     p.add_argument("--orders", required=True)
     p.add_argument("--quarantine", required=True)
+    p.add_argument("--report", help="table that gets the line counts of each file")
     p = jobs.add_parser("load-new", help="load only files no earlier run loaded")
     p.add_argument("--landing", required=True)
     p.add_argument("--orders", required=True)
@@ -102,6 +103,9 @@ def build_parser() -> argparse.ArgumentParser:
             p.add_argument("--result", required=True)
         else:
             p.add_argument("--target", required=True)
+    for p in jobs.choices.values():
+        if any(a.dest == "landing" for a in p._actions) and not any(a.dest == "checkpoint" for a in p._actions):
+            p.add_argument("--files", default="*", help="pattern of the file names to read, by default all")
     return parser
 
 
@@ -136,14 +140,17 @@ def run(args: argparse.Namespace, spark: SparkSession) -> dict:
         }[job]
         streams.run_to_end(start())
         return {"job": job}
-    landed = scan_landing_lines(spark, args.landing)
+    if job == "load-new" and table_exists(spark, args.manifest):
+        landed = scan_new_landing_lines(spark, args.landing, spark.table(args.manifest), args.files)
+    else:
+        landed = scan_landing_lines(spark, args.landing, args.files)
     if job == "load-replace":
         return {"job": job, **load_jobs.load_replace(landed, args.target)}
     if job == "load-append":
         return {"job": job, **load_jobs.load_append(landed, args.target)}
     if job == "load-quarantine":
-        report = load_jobs.load_with_quarantine(landed, args.orders, args.quarantine)
-        return {"job": job, "files": [r.asDict() for r in report.collect()]}
+        load_jobs.load_with_quarantine(landed, args.orders, args.quarantine, args.report)
+        return {"job": job}
     if job == "load-new":
         return {"job": job, "run": load_jobs.load_new_files(landed, args.orders, args.quarantine, args.manifest)}
     if job == "upsert":

@@ -118,13 +118,12 @@ def load_and_enrich(lines: DataFrame, people: DataFrame, modes: DataFrame, order
                     quarantine_table: str, result_table: str) -> None:
     """Load export lines (quarantining bad ones), then enrich the loaded rows.
 
-    Loaded rows go to ``orders_table``; the enrichment reads them back from
-    there, so re-exported lines collapse like any repeated line, and appends
-    to ``result_table``.
+    Loaded rows go to ``orders_table``. Only this run's rows are enriched,
+    and those that ``result_table`` does not hold yet are added, so a line
+    exported again in a later run is enriched once.
     """
-    spark = lines.sparkSession
     load_with_quarantine(lines, orders_table, quarantine_table)
-    enrich_to_table(spark.table(orders_table).select(*ORDER_COLUMNS), people, modes, result_table)
+    enrich_to_table_rerun_safe(loaded_rows(lines).select(*ORDER_COLUMNS), people, modes, result_table)
 
 
 def enrich_all_sources(lines: DataFrame, export_lines: DataFrame, people: DataFrame, modes: DataFrame,

@@ -11,9 +11,9 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ordermill.functions.guards import is_guard_failure
 from ordermill.operators.records import (
@@ -33,7 +33,7 @@ from ordermill.sinks.tables import (
     replace_table,
     table_exists,
 )
-from ordermill.session import shared_dir, spread_for_cpu, unique_table_name
+from ordermill.session import broadcast_if_small, shared_dir, unique_table_name
 from ordermill.sources.tables import read_export_lines
 
 SOURCE_COLUMNS = ["export_file", "line_no"]
@@ -46,13 +46,13 @@ def load_replace(lines: DataFrame, target: str) -> dict:
     the job, and the former table stays as it was. Returns the counts of
     lines read and header lines dropped.
     """
-    audited, seen = audit_lines(spread_for_cpu(lines))
+    audited, seen = audit_lines(lines)
     replace_table(load_or_fail(parse_export_lines(audited)), target, ORDER_LINES)
     return dict(seen.get)
 
 
 def load_append(lines: DataFrame, target: str) -> dict:
-    """Append every non-header line to the existing ``target``, by position.
+    """Append every non-header line to the existing ``target``, by position and under its own types.
 
     A missing target, a line of more than 24 fields or an unconvertible
     value fails the job; the target is then unchanged.
@@ -60,8 +60,12 @@ def load_append(lines: DataFrame, target: str) -> dict:
     spark = lines.sparkSession
     if not table_exists(spark, target):
         raise ValueError(f"table {target} does not exist")
-    audited, seen = audit_lines(spread_for_cpu(lines))
-    append_existing(load_or_fail(parse_export_lines(audited)), target)
+    own = spark.table(target).schema.fields
+    if len(own) != len(ORDER_COLUMNS):
+        raise ValueError(f"{target} has {len(own)} columns, export lines have {len(ORDER_COLUMNS)}")
+    schema = T.StructType([T.StructField(name, f.dataType) for name, f in zip(ORDER_COLUMNS, own)])
+    audited, seen = audit_lines(lines)
+    append_existing(load_or_fail(parse_export_lines(audited, schema), schema=schema), target)
     return dict(seen.get)
 
 
@@ -85,34 +89,33 @@ def file_report(classified: DataFrame) -> DataFrame:
 
 def audit_load_counts(lines: DataFrame) -> DataFrame:
     """Per export file, lines read, header lines, lines that load and that cannot."""
-    return file_report(classify_export_lines(spread_for_cpu(lines)))
+    return file_report(classify_export_lines(lines))
 
 
 def loaded_rows(lines: DataFrame) -> DataFrame:
     """Typed rows of every line that loads, with its export_file and line_no."""
-    return load_rows(parse_export_lines(spread_for_cpu(lines)), keep=SOURCE_COLUMNS)
+    return load_rows(parse_export_lines(lines), keep=SOURCE_COLUMNS)
 
 
 def export_line_errors(lines: DataFrame) -> DataFrame:
     """Every non-header line that cannot load, with its reason and first bad column."""
-    return quarantined_lines(parse_export_lines(spread_for_cpu(lines)), keep=SOURCE_COLUMNS)
+    return quarantined_lines(parse_export_lines(lines), keep=SOURCE_COLUMNS)
 
 
-def load_with_quarantine(lines: DataFrame, orders_table: str, quarantine_table: str) -> DataFrame:
+def load_with_quarantine(lines: DataFrame, orders_table: str, quarantine_table: str,
+                         report_table: str | None = None) -> None:
     """Append loadable lines to ``orders_table`` and set the rest aside.
 
     Lines that cannot load go to ``quarantine_table`` with file, line number,
-    text, reason and column instead of failing the job. The lines are parsed
-    once and kept (memory, then local disk) for both writes; a lost copy is
-    recomputed from the input. Returns the per-file report (computed lazily).
+    text, reason and column instead of failing the job. The input is scanned
+    once for each table rather than kept. With ``report_table`` the per-file
+    report is appended there.
     """
-    parsed = parse_export_lines(spread_for_cpu(lines)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        append_create(load_rows(parsed, keep=SOURCE_COLUMNS), orders_table, LOADED_EXPORTS)
-        append_create(quarantined_lines(parsed, keep=SOURCE_COLUMNS), quarantine_table)
-    finally:
-        parsed.unpersist()
-    return audit_load_counts(lines)
+    parsed = parse_export_lines(lines)
+    append_create(load_rows(parsed, keep=SOURCE_COLUMNS), orders_table, LOADED_EXPORTS)
+    append_create(quarantined_lines(parsed, keep=SOURCE_COLUMNS), quarantine_table)
+    if report_table:
+        append_create(audit_load_counts(lines), report_table)
 
 
 # Rows per Row_ID block, the unit the Row_ID-keyed table is partitioned and
@@ -138,14 +141,14 @@ def upsert_by_row_id(lines: DataFrame, target: str) -> None:
     """
     spark = lines.sparkSession
     incoming = (
-        parse_export_lines(spread_for_cpu(lines))
+        parse_export_lines(lines)
         .where(F.col("_reason").isNull() & F.col("Row_ID").isNotNull())
         .select(*ORDER_COLUMNS, *SOURCE_COLUMNS, "landed_at",
                 F.floor(F.col("Row_ID") / ROW_BLOCK_SIZE).cast("long").alias("row_block"))
     )
     exists = table_exists(spark, target)
     if exists:
-        touched = incoming.select("row_block").distinct()
+        touched = broadcast_if_small(incoming.select("row_block").distinct())
         current = spark.table(target).join(touched, "row_block", "left_semi")
         combined = incoming.unionByName(current)
     else:
@@ -154,6 +157,7 @@ def upsert_by_row_id(lines: DataFrame, target: str) -> None:
     winners = combined.groupBy("row_block", "Row_ID").agg(
         F.max_by(F.struct(*payload), F.struct("landed_at", "export_file", "line_no")).alias("_w")
     ).select("Row_ID", *[F.col("_w")[c].alias(c) for c in payload], "row_block")
+    winners = winners.hint("rebalance", "row_block")  # a few files per block, not one per task
     if not exists:
         winners.write.format("parquet").partitionBy("row_block").saveAsTable(target)
         return
@@ -219,8 +223,8 @@ def load_orders_csv_append(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_orders_csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Rows loaded by the quarantining load, with their file and line number."""
-    orders, quarantine = unique_table_name("orders"), unique_table_name("quarantine")
-    load_with_quarantine(read_export_lines(spark, folder), orders, quarantine)
+    orders, quarantine, report = (unique_table_name(n) for n in ("orders", "quarantine", "load_report"))
+    load_with_quarantine(read_export_lines(spark, folder), orders, quarantine, report)
     return spark.table(orders)
 
 

@@ -22,6 +22,8 @@ from ordermill.operators.records import (
 from ordermill.plans.enrichment import enrich
 from ordermill.schemas import ORDER_COLUMNS, ORDER_LINES
 from ordermill.session import broadcast_if_small, scratch_path
+from ordermill.session import unique_table_name
+from ordermill.sinks.tables import append_create, replace_table
 from ordermill.sources import landing
 from ordermill.sinks.files import write_json_lines
 from ordermill.sources.tables import read_export_lines, read_modes, read_order_lines, read_people
@@ -177,8 +179,11 @@ def customer_name_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedupe_exact_order_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Order lines with exact repeats removed."""
-    return quality.dedupe_exact_rows(read_order_lines(spark, folder))
+    """A table of the order lines after its exact repeats are removed."""
+    table = unique_table_name("order_lines")
+    append_create(read_order_lines(spark, folder), table)
+    replace_table(quality.dedupe_exact_rows(spark.table(table)), table)
+    return spark.table(table)
 
 
 # Sales analytics

@@ -81,7 +81,8 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
 
     For CPU-heavy per-row work (parsing text lines) on inputs that arrive in
     few splits. Inputs already split at least that finely are returned
-    unchanged, so large scans pay no extra shuffle.
+    unchanged, so large scans pay no extra shuffle. Only for plain scans:
+    counting the partitions of a shuffled frame would run its shuffles.
     """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= parallelism:

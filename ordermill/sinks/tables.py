@@ -4,31 +4,52 @@ Each write is one Spark job under the file commit protocol, so a job that
 fails (for example on a guard) publishes none of its files and the target
 keeps its former rows. Replacing is done by writing a staging table first
 and renaming it into place only after it is complete, because a failing
-``overwrite`` would otherwise drop or empty the old table. The two renames are
-not atomic together; a single writer per target is assumed.
+``overwrite`` would otherwise drop or empty the old table. A single writer per
+target is assumed. If a run stops between the two renames, the next one
+first renames the old table back (``recover_table``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import time
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordermill.session import shared_dir, unique_table_name
 
+# Follows a table's name, before a time, while it is being replaced.
+_RETIRED = "__retired_"
+
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select ``schema``'s columns by name, in its order and types.
 
-    Columns absent from ``df`` become typed NULLs; extra columns are left out.
+    Columns absent from ``df`` become typed NULLs. A column that ``schema``
+    does not name raises an error, and a value that does not convert fails
+    the job, with ANSI mode on or off.
     """
-    present = set(df.columns)
+    types = {f.name: f.dataType for f in df.schema.fields}
+    unknown = sorted(set(types) - set(schema.fieldNames()))
+    if unknown:
+        raise ValueError(f"columns that the target does not have: {', '.join(unknown)}")
     return df.select(*[
-        (F.col(f.name).cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
+        (_converted(f.name, types[f.name], f.dataType) if f.name in types else F.lit(None).cast(f.dataType)).alias(f.name)
         for f in schema.fields
     ])
 
 
+def _converted(name: str, given: T.DataType, wanted: T.DataType) -> Column:
+    """Column ``name`` as ``wanted``; a value that has none fails the job."""
+    value = F.col(f"`{name}`")
+    if given == wanted or isinstance(wanted, T.StringType) or not isinstance(given, T.StringType):
+        return value.cast(wanted)
+    converted = value.try_cast(wanted)
+    failure = F.raise_error(F.concat(F.lit(f"{name} does not convert to {wanted.simpleString()}: "), value))
+    return F.when(value.isNotNull() & converted.isNull(), failure.cast(wanted)).otherwise(converted)
+
+
 def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
@@ -37,6 +58,18 @@ def _drop(spark: SparkSession, name: str) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
+def recover_table(spark: SparkSession, table: str) -> None:
+    """Rename the former table back if a replace stopped before the new one was in place."""
+    if table_exists(spark, table):
+        return
+    base = table.split(".")[-1]
+    prefix = table[: -len(base)]
+    found = spark.sql(f"SHOW TABLES {'IN ' + prefix[:-1] if prefix else ''} LIKE '{base}{_RETIRED}*'").collect()
+    if found:
+        latest = max(row["tableName"] for row in found)
+        spark.sql(f"ALTER TABLE {prefix}{latest} RENAME TO {base}")
+
+
 def append_create(df: DataFrame, table: str, schema: T.StructType | None = None) -> None:
     """Append rows, creating the table when missing; a rerun appends again.
 
@@ -54,6 +87,7 @@ def replace_table(df: DataFrame, table: str, schema: T.StructType | None = None)
     old one dropped.
     """
     spark = df.sparkSession
+    recover_table(spark, table)
     out = conform(df, schema) if schema is not None else df
     base = table.split(".")[-1]
     prefix = table[: -len(base)]
@@ -64,9 +98,14 @@ def replace_table(df: DataFrame, table: str, schema: T.StructType | None = None)
         _drop(spark, staging)
         raise
     if table_exists(spark, table):
-        retired = unique_table_name(f"{base}__retired")
+        retired = f"{base}{_RETIRED}{time.time_ns():020d}"
         spark.sql(f"ALTER TABLE {table} RENAME TO {retired}")
-        spark.sql(f"ALTER TABLE {staging} RENAME TO {base}")
+        try:
+            spark.sql(f"ALTER TABLE {staging} RENAME TO {base}")
+        except Exception:
+            spark.sql(f"ALTER TABLE {prefix}{retired} RENAME TO {base}")
+            _drop(spark, staging)
+            raise
         _drop(spark, prefix + retired)
     else:
         spark.sql(f"ALTER TABLE {staging} RENAME TO {base}")

@@ -1,20 +1,14 @@
 """Landing folders of CSV export files, read as raw lines.
 
-A landing folder holds export files, possibly in sub-folders. Each file is
-read whole as bytes (``binaryFile``) and split into lines by Spark
-expressions, which keeps what a line reader would lose: a leading
-byte-order mark, empty lines, and the exact 1-based line number of every
-line. A file is one task and one row until it is split; export files are
-bounded in size (a ``binaryFile`` row holds at most 2 GB), and a folder of
-many files is read in parallel, one task per file group.
-
-The same transform serves batch reads and file streams: ``lines_of_files``
-works on any DataFrame with ``path``, ``modificationTime`` and ``content``.
-
-A batch folder holding a file larger than ``SPLIT_ABOVE_BYTES`` is read
-instead by Spark's line reader, which splits large files over many tasks;
-``split_lines`` restores the line numbers and byte-order marks that reader
-does not give, with the same result.
+A landing folder holds export files, possibly in sub-folders. Every file is
+read, whatever its name, unless the caller gives a name filter; Spark itself
+hides names that begin with ``_`` or ``.``. Lines keep a leading byte-order
+mark, empty lines stay, and each line has its exact 1-based number.
+
+Batches read every folder by Spark's line reader, which splits large files
+over many tasks; ``split_lines`` restores the line numbers and byte-order
+marks that reader does not give. Streams take whole files and use
+``lines_of_files``; both give the same rows.
 """
 
 from __future__ import annotations
@@ -24,21 +18,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ordermill.functions.text import split_parts
-from ordermill.schemas import ORDER_COLUMNS
+from ordermill.schemas import EXPORT_LINES, ORDER_COLUMNS
 from ordermill.session import BROADCAST_ROW_LIMIT, broadcast_if_small
 
 # A byte-order mark that may open a file's first line.
 BOM = "\ufeff"
 
-# Folders with a file above this size are read by the splitting line reader.
-SPLIT_ABOVE_BYTES = 512 * 1024 * 1024
-
 
 def _root_path(root: str) -> str:
     """The folder's path without a URI scheme or trailing slash."""
     path = root
     if "://" in path:
-        path = "/" + path.split("://", 1)[1].split("/", 1)[1]
+        path = "/" + path.split("://", 1)[1].partition("/")[2]
     elif path.startswith("file:"):
         path = path[len("file:"):]
     return path.rstrip("/")
@@ -79,16 +70,14 @@ def lines_of_files(files: DataFrame, root: str) -> DataFrame:
     )
 
 
-def read_landing_files(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFrame:
-    """The files under ``root`` (recursively) whose names match ``glob``, as bytes."""
-    return (spark.read.format("binaryFile")
-            .option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", glob)
-            .load(root))
+def landing_files(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
+    """``path`` and ``export_file`` of the files under ``root``; their content is not read."""
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
+            .load(root).select("path", relative_path("path", root).alias("export_file")))
 
 
-def split_lines(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFrame:
-    """The rows of ``lines_of_files`` read by Spark's splitting line reader.
+def split_lines(spark: SparkSession, root: str, glob: str = "*", files: list[str] | None = None) -> DataFrame:
+    """Every line of the files under ``root``, or only of ``files``, read by Spark's splitting line reader.
 
     Each split's lines come in file order, so a line's number is the count
     of lines in the file's earlier splits plus its place in its own split
@@ -101,9 +90,11 @@ def split_lines(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFram
     line ends by two or three.
     """
     raw = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
-           .option("pathGlobFilter", glob).text(root))
+           .option("pathGlobFilter", glob).text(root if files is None else files))
+    # The reader percent-encodes paths; a plus sign stands for itself.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     numbered = raw.select(
-        F.col("_metadata.file_path").alias("_path"),
+        path.alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.col("_metadata.file_size").alias("_size"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
@@ -138,19 +129,19 @@ def split_lines(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFram
     )
 
 
-def scan_landing_lines(spark: SparkSession, root: str, glob: str = "*.csv",
-                       split_above: int = SPLIT_ABOVE_BYTES) -> DataFrame:
-    """Every line of every export file under ``root``, header and blank lines included.
+def scan_landing_lines(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
+    """Every line of every export file under ``root``, header and blank lines included."""
+    return split_lines(spark, root, glob)
+
 
-    Files are read whole unless one is larger than ``split_above`` bytes;
-    then the folder is read by the splitting line reader (``split_lines``).
-    Both give the same rows.
+def scan_new_landing_lines(spark: SparkSession, root: str, loaded: DataFrame, glob: str = "*") -> DataFrame:
+    """The lines of files whose ``export_file`` is not in ``loaded``; other files are not opened.
+
+    The driver takes the paths of the new files, as for any scan of them.
     """
-    files = read_landing_files(spark, root, glob)
-    largest = files.agg(F.max("length")).first()[0]
-    if largest is not None and largest > split_above:
-        return split_lines(spark, root, glob)
-    return lines_of_files(files, root)
+    new = landing_files(spark, root, glob).join(loaded.select("export_file").distinct(), "export_file", "left_anti")
+    files = [row["path"] for row in new.select("path").toLocalIterator()]
+    return split_lines(spark, root, glob, files) if files else spark.createDataFrame([], EXPORT_LINES)
 
 
 def read_csv_with_header(lines: DataFrame, wanted: list[str] = ORDER_COLUMNS) -> DataFrame:
@@ -161,8 +152,9 @@ def read_csv_with_header(lines: DataFrame, wanted: list[str] = ORDER_COLUMNS) ->
     split on commas (trailing empty fields dropped) and its fields are named
     in that order. The result has export_file, line_no, and the ``wanted``
     columns as text, NULL where a file lacks the column or a line the field.
-    The per-file headers are a small table joined by broadcast after a size
-    check.
+    A line with more fields than its header is left out, as its values
+    cannot be named; the quarantine loads report such lines. The per-file
+    headers are a small table joined by broadcast after a size check.
     """
     headers = broadcast_if_small(
         lines.where(F.col("line_no") == 1).select(
@@ -172,10 +164,11 @@ def read_csv_with_header(lines: DataFrame, wanted: list[str] = ORDER_COLUMNS) ->
     )
     body = lines.where(F.col("line_no") > 1)
     joined = body.join(headers, body["export_file"] == headers["_hfile"], "inner").where(F.col("line") != F.col("_header"))
-    names = F.split(F.col("_header"), ",", -1)
-    values = split_parts("line", ",")
-    position = {name: F.array_position(names, F.lit(name)) for name in wanted}
-    return joined.select(
+    # Names and values are split once per line; the explode keeps them so.
+    split = joined.select("export_file", "line_no", F.explode(F.array(F.struct(
+        F.split("_header", ",", -1).alias("names"), split_parts("line", ",").alias("values")))).alias("_row"))
+    place = {name: F.array_position("_row.names", F.lit(name)) for name in wanted}
+    return split.where(F.size("_row.values") <= F.size("_row.names")).select(
         "export_file", "line_no",
-        *[F.when(pos > 0, F.get(values, (pos - 1).cast("int"))).alias(name) for name, pos in position.items()],
+        *[F.when(at > 0, F.get("_row.values", (at - 1).cast("int"))).alias(name) for name, at in place.items()],
     )

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill import schemas
+from ordermill.session import spread_for_cpu
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -31,7 +32,7 @@ def read_modes(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Landed export lines as a table: export_file, line_no, line, landed_at."""
-    return read_table(spark, folder, "order_exports").select(*schemas.EXPORT_LINES.fieldNames())
+    return spread_for_cpu(read_table(spark, folder, "order_exports").select(*schemas.EXPORT_LINES.fieldNames()))
 
 
 def scan_table(spark: SparkSession, name: str, alias: str | None = None) -> DataFrame:

@@ -8,9 +8,8 @@ files. The sinks make a re-run harmless:
 
 * row sinks write each batch into its own partition of the target with
   dynamic partition overwrite, so a re-run batch replaces its own rows;
-* running totals come from Spark's state store in update mode and are
-  merged into the totals table by key; the values are absolute, so merging
-  a re-run batch again changes nothing.
+* running totals come from Spark's state store, and every batch replaces the
+  totals table by all of them, so nothing depends on the table's former rows.
 
 Nothing is dropped for lateness: late files are loaded and update earlier
 days like any other.
@@ -42,12 +41,12 @@ BINARY_FILE = T.StructType([
     T.StructField("content", T.BinaryType()),
 ])
 
-# Files are remembered (and new ones with older times still taken) for this
-# long: late exports land weeks or months after their orders.
-MAX_FILE_AGE = "3650d"
+# New files are taken however old their times are; this age reaches back
+# beyond 1970 for any time a file system gives.
+MAX_FILE_AGE = "73000d"
 
 
-def landing_stream(spark: SparkSession, root: str, files_per_batch: int = 1, glob: str = "*.csv") -> DataFrame:
+def landing_stream(spark: SparkSession, root: str, files_per_batch: int = 1, glob: str = "*") -> DataFrame:
     """New files under ``root`` as a stream of (path, modificationTime, content)."""
     return (spark.readStream.format("binaryFile")
             .schema(BINARY_FILE)
@@ -78,19 +77,10 @@ def write_batch_partition(df: DataFrame, table: str, batch_id: int) -> None:
         spark.catalog.dropTempView(view)
 
 
-def merge_totals(updates: DataFrame, table: str, keys: list[str]) -> None:
-    """Replace the rows of ``table`` whose keys appear in ``updates`` (NULL keys equal)."""
-    spark = updates.sparkSession
-    if not table_exists(spark, table):
-        replace_table(updates, table)
-        return
-    current = spark.table(table)
-    same_key = [current[k].eqNullSafe(updates[k]) for k in keys]
-    cond = same_key[0]
-    for c in same_key[1:]:
-        cond = cond & c
-    kept = current.join(updates, cond, "left_anti")
-    replace_table(kept.unionByName(updates.select(*current.columns)), table)
+def replace_totals(spark: SparkSession, totals: DataFrame, table: str) -> None:
+    """Replace ``table`` by all totals so far and let the caller's session see the new files."""
+    replace_table(totals, table)
+    spark.catalog.refreshTable(table)
 
 
 def _start(frame: DataFrame, sink, checkpoint: str, name: str, available_now: bool, mode: str = "append") -> StreamingQuery:
@@ -167,9 +157,9 @@ def start_daily_sales(spark: SparkSession, root: str, totals_table: str, checkpo
         F.count(F.lit(1)).alias("lines"), F.sum("Sales").alias("sales"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        merge_totals(batch, totals_table, ["Order_Date", "Market"])
+        replace_totals(spark, batch, totals_table)
 
-    return _start(totals, sink, checkpoint, "daily_sales", available_now, mode="update")
+    return _start(totals, sink, checkpoint, "daily_sales", available_now, mode="complete")
 
 
 def start_landed_lines_per_day(spark: SparkSession, root: str, totals_table: str, checkpoint: str,
@@ -190,9 +180,9 @@ def start_landed_lines_per_day(spark: SparkSession, root: str, totals_table: str
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        merge_totals(batch, totals_table, ["landed_day"])
+        replace_totals(spark, batch, totals_table)
 
-    return _start(totals, sink, checkpoint, "landed_lines_per_day", available_now, mode="update")
+    return _start(totals, sink, checkpoint, "landed_lines_per_day", available_now, mode="complete")
 
 
 def run_to_end(query: StreamingQuery) -> None:

@@ -42,9 +42,10 @@ def test_load_jobs_over_a_landing_folder(spark, sf0001, tmp_path):
     root = str(tmp_path / "landing")
     _land(sf0001, root)
     orders, quarantine = unique_table_name("cli_orders"), unique_table_name("cli_quarantine")
-    report = run(build_parser().parse_args(["load-quarantine", f"--landing={root}", f"--orders={orders}",
-                                            f"--quarantine={quarantine}"]), spark)
-    assert sum(f["loaded"] for f in report["files"]) == spark.table(orders).count()
+    report = unique_table_name("cli_report")
+    run(build_parser().parse_args(["load-quarantine", f"--landing={root}", f"--orders={orders}",
+                                   f"--quarantine={quarantine}", f"--report={report}"]), spark)
+    assert sum(r.loaded for r in spark.table(report).collect()) == spark.table(orders).count()
     target = unique_table_name("cli_upsert")
     run(build_parser().parse_args(["upsert", f"--landing={root}", f"--target={target}"]), spark)
     rows = spark.table(target)

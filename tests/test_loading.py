@@ -14,7 +14,7 @@ from ordermill.operators.quality import utc_date
 from ordermill.plans.reports import quarantine_reasons
 from ordermill.schemas import ORDER_COLUMNS
 from ordermill.session import unique_table_name
-from ordermill.sources.landing import read_csv_with_header, scan_landing_lines
+from ordermill.sources.landing import lines_of_files, read_csv_with_header, scan_landing_lines
 from ordermill.sources.tables import read_export_lines
 from ordermill.streaming import exports as streams
 
@@ -90,12 +90,12 @@ def test_split_reader_gives_the_whole_file_rows(spark, tmp_path):
     with open(os.path.join(root, "c", "bad_bytes.csv"), "wb") as f:
         f.write(b"a,b\n1,\xff\xfeX\n2,ok\n")
 
-    def rows(split_above):
-        df = scan_landing_lines(spark, root, split_above=split_above)
+    def rows(df):
         return sorted((r.export_file, r.line_no, r.line, r.landed_at) for r in df.collect())
 
-    whole = rows(1 << 40)
-    split = _with_tiny_splits(spark, 64, lambda: rows(0))
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    whole = rows(lines_of_files(files.where("length > 0"), root))
+    split = _with_tiny_splits(spark, 64, lambda: rows(scan_landing_lines(spark, root)))
     assert len(whole) == 5 + 3 + 1 + 400 + 3
     assert ("c/bad_bytes.csv", 2, "1,\ufffd\ufffdX") in [r[:3] for r in whole]
     assert split == whole
@@ -107,7 +107,7 @@ def test_split_reader_round_trip_equals_table(spark, sf0001, tmp_path):
     table = read_export_lines(spark, sf0001).select("export_file", "line_no", "line")
 
     def differences():
-        scanned = scan_landing_lines(spark, root, split_above=0).select("export_file", "line_no", "line")
+        scanned = scan_landing_lines(spark, root).select("export_file", "line_no", "line")
         return scanned.exceptAll(table).count() + table.exceptAll(scanned).count()
 
     assert _with_tiny_splits(spark, 64 * 1024, differences) == 0
@@ -142,8 +142,9 @@ def test_failing_replace_keeps_old_table_and_append_needs_target(spark, sf001):
 
 def test_quarantine_load_accounts_for_every_line(spark, sf001):
     lines = read_export_lines(spark, sf001)
-    orders, quarantine = unique_table_name("orders"), unique_table_name("quarantine")
-    report = load.load_with_quarantine(lines, orders, quarantine).collect()
+    orders, quarantine, counts = (unique_table_name(n) for n in ("orders", "quarantine", "report"))
+    load.load_with_quarantine(lines, orders, quarantine, counts)
+    report = spark.table(counts).collect()
     assert all(r.lines_read == r.header_lines + r.too_many_fields + r.bad_values + r.loaded for r in report)
     assert spark.table(orders).count() == sum(r.loaded for r in report)
     assert spark.table(quarantine).count() == sum(r.too_many_fields + r.bad_values for r in report)
