@@ -25,6 +25,14 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(least.select("a", F.col("least").alias("b")))
 
 
+def _is_finished(edges: DataFrame) -> bool:
+    """Whether every node with a smaller one has a single edge, to a node that has none."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up")).unionByName(
+        edges.select(F.col("b").alias("node"), F.lit(0).alias("up")))
+    found = ends.groupBy("node").agg(F.sum("up").alias("up"), F.min("up").alias("least"))
+    return found.where("up > 1 OR up = 1 AND least = 0").isEmpty()
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, its smallest reachable node, for every node of ``edges`` (a, b) that has a smaller one.
 
@@ -35,10 +43,6 @@ def components(edges: DataFrame) -> DataFrame:
     """
     shared_dir(edges.sparkSession)
     edges = _directed(edges).checkpoint()
-    before = None
-    while True:
+    while not _is_finished(edges):
         edges = _directed(_small_star(_directed(_large_star(edges)))).checkpoint()
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        before = now
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))

@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from ordermill.llm.components import components
 from ordermill.llm import byte_repeats, near_copies, passages
 from ordermill.llm.suffixes import repeated_windows
 
@@ -100,3 +101,10 @@ def test_empty_tables(spark):
     assert passages.remove_repeated_passages(empty).count() == 0
     assert byte_repeats.remove_repeated_bytes(empty).count() == 0
     assert near_copies.link_near_copies(empty).count() == 0
+
+
+def test_components_of_paths_stars_and_loops(spark):
+    edges = [(i, i + 1) for i in range(40)] + [(60 + i, 60) for i in range(9)] + [(80, 80), (91, 90), (91, 90)]
+    found = components(spark.createDataFrame(edges, "a long, b long")).collect()
+    wanted = {i: 0 for i in range(1, 41)} | {60 + i: 60 for i in range(1, 9)} | {91: 90}
+    assert sorted(map(tuple, found)) == sorted(wanted.items())
