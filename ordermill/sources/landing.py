@@ -13,6 +13,8 @@ marks that reader does not give. Streams take whole files and use
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -89,8 +91,10 @@ def split_lines(spark: SparkSession, root: str, glob: str = "*", files: list[str
     mark; a file had one when its size exceeds the bytes of its lines and
     line ends by two or three.
     """
+    # Paths of single files are taken as patterns, so their own wildcards are escaped.
+    paths = root if files is None else [re.sub(r"([\\{}\[\]*?])", r"\\\1", file) for file in files]
     raw = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
-           .option("pathGlobFilter", glob).text(root if files is None else files))
+           .option("pathGlobFilter", glob).text(paths))
     # The reader percent-encodes paths; a plus sign stands for itself.
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     numbered = raw.select(

@@ -1,7 +1,8 @@
 """Structured Streaming over a landing folder of export files.
 
 Files are a ``binaryFile`` stream: each new file, taken in modification-time
-(landing) order, is split into its lines and parsed as in the batch loads.
+(landing) order, is split into its lines and parsed as in the batch loads. The
+load reads its lines with the batch loads' splitting reader.
 The stream's checkpoint records which files each micro-batch holds, so after
 a restart a batch is either skipped (committed) or re-run with the same
 files. The sinks make a re-run harmless:
@@ -29,7 +30,7 @@ from ordermill.plans.enrichment import enrich_collapsed
 from ordermill.operators.relational import order_tokens
 from ordermill.schemas import LINE_KEY_COLUMNS
 from ordermill.sinks.tables import replace_table, table_exists
-from ordermill.sources.landing import lines_of_files
+from ordermill.sources.landing import lines_of_files, split_lines
 
 BATCH_COLUMN = "stream_batch"
 
@@ -92,15 +93,24 @@ def _start(frame: DataFrame, sink, checkpoint: str, name: str, available_now: bo
 
 def start_export_load(spark: SparkSession, root: str, orders_table: str, quarantine_table: str,
                       checkpoint: str, available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
-    """Load each landing file's rows into ``orders_table`` and bad lines into ``quarantine_table``."""
-    lines = lines_of_files(landing_stream(spark, root, files_per_batch), root)
+    """Load each landing file's rows into ``orders_table`` and bad lines into ``quarantine_table``.
+
+    The stream itself carries only the paths of new files, at most
+    ``files_per_batch`` at a time; their lines are read by the splitting
+    reader, so a large file is loaded by several tasks.
+    """
+    files = landing_stream(spark, root, files_per_batch).select("path")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_export_lines(batch).where(F.col("_reason").isNull() | (F.col("_reason") != "header"))
+        paths = [row["path"] for row in batch.collect()]
+        if not paths:
+            return
+        lines = split_lines(batch.sparkSession, root, files=paths)
+        classified = classify_export_lines(lines).where(F.col("_reason").isNull() | (F.col("_reason") != "header"))
         write_batch_partition(load_rows(classified, keep=SOURCE_COLUMNS), orders_table, batch_id)
         write_batch_partition(quarantined_lines(classified, keep=SOURCE_COLUMNS), quarantine_table, batch_id)
 
-    return _start(lines, sink, checkpoint, "export_load", available_now)
+    return _start(files, sink, checkpoint, "export_load", available_now)
 
 
 def line_digest(df: DataFrame, columns: list[str]) -> Column:
