@@ -52,7 +52,7 @@ def split_csv_fixed_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_csv_with_header(spark: SparkSession, folder: str) -> DataFrame:
-    """Export rows with columns named by each file's own header line."""
+    """Export rows with columns named by each file's own header line; longer lines as text with a reason."""
     return landing.read_csv_with_header(read_export_lines(spark, folder))
 
 

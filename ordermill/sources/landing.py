@@ -154,11 +154,12 @@ def read_csv_with_header(lines: DataFrame, wanted: list[str] = ORDER_COLUMNS) ->
     The first line of each file (a leading byte-order mark removed) gives the
     column names; every later line that is not a repeat of that header is
     split on commas (trailing empty fields dropped) and its fields are named
-    in that order. The result has export_file, line_no, and the ``wanted``
-    columns as text, NULL where a file lacks the column or a line the field.
-    A line with more fields than its header is left out, as its values
-    cannot be named; the quarantine loads report such lines. The per-file
-    headers are a small table joined by broadcast after a size check.
+    in that order. The result has export_file, line_no, the ``wanted``
+    columns as text, NULL where a file lacks the column or a line the field,
+    and ``line`` and ``reason``. The values of a line with more fields than
+    its header cannot be named: its columns are NULL, ``line`` holds its text
+    and ``reason`` is ``too_many_fields``; both are NULL for other lines. The
+    per-file headers are a small table joined by broadcast after a size check.
     """
     headers = broadcast_if_small(
         lines.where(F.col("line_no") == 1).select(
@@ -169,10 +170,13 @@ def read_csv_with_header(lines: DataFrame, wanted: list[str] = ORDER_COLUMNS) ->
     body = lines.where(F.col("line_no") > 1)
     joined = body.join(headers, body["export_file"] == headers["_hfile"], "inner").where(F.col("line") != F.col("_header"))
     # Names and values are split once per line; the explode keeps them so.
-    split = joined.select("export_file", "line_no", F.explode(F.array(F.struct(
+    split = joined.select("export_file", "line_no", "line", F.explode(F.array(F.struct(
         F.split("_header", ",", -1).alias("names"), split_parts("line", ",").alias("values")))).alias("_row"))
     place = {name: F.array_position("_row.names", F.lit(name)) for name in wanted}
-    return split.where(F.size("_row.values") <= F.size("_row.names")).select(
+    too_long = F.size("_row.values") > F.size("_row.names")
+    return split.select(
         "export_file", "line_no",
-        *[F.when(at > 0, F.get("_row.values", (at - 1).cast("int"))).alias(name) for name, at in place.items()],
+        *[F.when(~too_long & (at > 0), F.get("_row.values", (at - 1).cast("int"))).alias(name) for name, at in place.items()],
+        F.when(too_long, F.col("line")).alias("line"),
+        F.when(too_long, F.lit("too_many_fields")).alias("reason"),
     )

@@ -109,11 +109,12 @@ def test_loads_enrich_each_line_once(spark, tmp_path):
     assert spark.table(tables[2]).columns == ENRICHED.fieldNames()
 
 
-def test_lines_longer_than_their_header_are_left_out(spark, tmp_path):
+def test_lines_longer_than_their_header_are_kept_as_text(spark, tmp_path):
     root = str(tmp_path / "in")
     _write(root, "a.csv", "Row_ID,Sales", "1,2.5", "3, Ivory\",4.5")
     rows = read_csv_with_header(scan_landing_lines(spark, root)).collect()
-    assert [(r.Row_ID, r.Sales) for r in rows] == [("1", "2.5")]
+    assert sorted((r.line_no, r.Row_ID, r.Sales, r.line, r.reason) for r in rows) == [
+        (2, "1", "2.5", None, None), (3, None, None, "3, Ivory\",4.5", "too_many_fields")]
 
 
 def test_dedupe_job_replaces_the_table(spark):
