@@ -19,6 +19,10 @@ MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 REPEAT_WINDOW = 8
 
+# Words of a line among which the distinct ones are counted. Their share falls
+# as any text grows, so longer lines are judged by windows of this length.
+DISTINCT_WINDOW = 256
+
 # Share of a document's words that its failing lines may hold.
 MAX_LOST_PERCENT = 30
 
@@ -34,13 +38,25 @@ _SCHEMA = ("doc_id long, n_words long, word_chars long, n_symbols long, n_dup_li
            "base_failed boolean, kept boolean, kept_text string")
 
 
+def _says_little(words: list[str]) -> bool:
+    """Whether a line has the same few words, or the same passage, again and again."""
+    count = len(words)
+    distinct = sum(len(set(words[i:i + DISTINCT_WINDOW])) for i in range(0, count, DISTINCT_WINDOW))
+    if distinct * 3 < count:
+        return True
+    if count <= DISTINCT_WINDOW:
+        return False
+    passages = window_hashes(word_hashes([word.encode("utf-8", "replace") for word in words]), REPEAT_WINDOW)
+    return len(np.unique(passages)) * 3 < len(passages)
+
+
 def line_fails(line: str, words: list[str]) -> bool:
     """Whether a line with words is symbols, navigation or boilerplate rather than text."""
     count = len(words)
     symbols = sum(line.count(s) for s in _SYMBOLS)
     if symbols * 4 > count + 2:  # symbols where prose has none
         return True
-    if count >= 8 and len(set(words)) * 3 < count:  # the same few words again and again
+    if count >= 8 and _says_little(words):
         return True
     if count <= 12 and _FURNITURE.search(line.lower()):
         return True
