@@ -25,7 +25,7 @@ _SOCIAL = r"\d{3}-\d{2}-\d{4}(?!\d)"
 _PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
 _CARD = r"\d(?:[ -]?\d){12,18}(?!\d)"
 _ACCESS_KEY = r"AKIA[0-9A-Z]{16}(?![0-9A-Za-z])"
-_SECRET = r"(?:password|passwd|secret|token|api_key)\s?[=:]\s?[\"']?[^\s\"']{6,}"
+_SECRET = r"(?i:password|passwd|secret|token|api_key)\s?[=:]\s?[\"']?[^\s\"']{6,}"
 
 _CANDIDATE = "(?<![A-Za-z0-9._%+-])(?:" + "|".join(
     (_ACCESS_KEY, _SECRET, _ISO_DATE, _DAY_FIRST, _ADDRESS, _SOCIAL, _PHONE, _CARD, _EMAIL)) + ")"
@@ -147,7 +147,7 @@ def pseudonym(text: Column, key: str) -> Column:
     phone = F.concat(code, _refilled(national, permute_digits(F.regexp_replace(national, r"\D", ""), key, "phone")))
     return (F.when(text.contains("@") & whole(_EMAIL), F.concat(F.lit("user"), F.substring(_keyed(key, F.lower(text)), 1, 12), F.lit("@example.invalid")))
             .when(text.startswith("AKIA"), F.concat(F.lit("AKIA"), F.upper(F.substring(_keyed(key, text), 1, 16))))
-            .when(text.rlike(r"^[a-z]"), _secret(text, key))
+            .when(text.rlike(r"^[A-Za-z]"), _secret(text, key))
             .when(whole(_ISO_DATE), _date(text, "yyyy-MM-dd", key))
             .when(whole(_DAY_FIRST), _date(text, "dd/MM/yyyy", key))
             .when(whole(_ADDRESS), _address(text, key))
@@ -161,7 +161,7 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
 
     Found are e-mail and IPv4 addresses, telephone and social security
     numbers, payment cards (with a right check digit), dates, access keys
-    and passwords or tokens after their name. Numbers and dates keep their
+    and passwords or tokens after their name in any case. Numbers and dates keep their
     format; addresses of people and secrets become keyed digests. A NULL text
     stays NULL; a text without matches, or with invalid ones, stays as it is.
     """
