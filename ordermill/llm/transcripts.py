@@ -51,7 +51,8 @@ def fit_speaker_model(labelled: DataFrame) -> dict[str, np.ndarray]:
 
     ``labelled`` has ``text`` and ``states``, for each line of the text the
     role and whether it opens a turn (array of struct ``role``, ``opens``).
-    Rows with a NULL in either are left out. Without rows all paths are
+    Rows with a NULL in either are left out, as are lines without one of the
+    known roles, but not the lines around them. Without rows all paths are
     equally likely. The driver receives one number per pair of states and
     per state and feature.
     """
@@ -62,9 +63,12 @@ def fit_speaker_model(labelled: DataFrame) -> dict[str, np.ndarray]:
         shown = np.zeros((_START, _FEATURES), np.int64)
         for batch in batches:
             for text, states in zip(batch["text"].to_pylist(), batch["states"].to_pylist()):
-                path = [number[s["role"], s["opens"]] for s in states]
-                np.add.at(steps, ([_START, *path[:-1]], path), 1)
-                np.add.at(shown, (path, _observed(text.split("\n"))), 1)
+                path = [number.get((s["role"], s["opens"])) for s in states]
+                for before, state, feature in zip([_START, *path], path, _observed(text.split("\n"))):
+                    if state is not None:
+                        shown[state, feature] += 1
+                        if before is not None:
+                            steps[before, state] += 1
         for kind, table in (("steps", steps), ("shown", shown)):
             a, b = np.nonzero(table)
             yield pa.RecordBatch.from_arrays([pa.array([kind] * len(a), pa.string()), pa.array(a), pa.array(b), pa.array(table[a, b])], ["kind", "a", "b", "n"])
