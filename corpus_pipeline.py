@@ -13,8 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermill.llm import line_rules, mixing, near_copies, pair_encoding, pseudonyms
 from ordermill.llm.text import documents, staged
 
-PSEUDONYM_KEY = "pseudonym key"
-
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
@@ -29,8 +27,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, with pseudonyms for personal data."""
-    return pseudonyms.pseudonymize(docs, PSEUDONYM_KEY)
+    """All documents, with pseudonyms for personal data under the session's secret key."""
+    return pseudonyms.pseudonymize(docs, pseudonyms.session_key(spark))
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

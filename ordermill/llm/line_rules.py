@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.llm.text import covered, documents, window_hashes, word_hashes
+from ordermill.llm.text import covered, documents, slices, window_hashes, word_hashes
 
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
@@ -105,7 +105,7 @@ def clean_lines(docs: DataFrame) -> DataFrame:
     judged whole, one at a time.
     """
     def judge(batches):
-        for batch in batches:
+        for batch in slices(batches):
             rows = [_judge(i.as_py(), t.as_py() or "") for i, t in zip(batch["doc_id"], batch["text"])]
             kinds = [pa.int64()] * 6 + [pa.bool_(), pa.bool_(), pa.string()]
             names = [part.split()[0] for part in _SCHEMA.split(", ")]
@@ -119,7 +119,7 @@ def keep_clean_documents(docs: DataFrame) -> DataFrame:
     at = docs.columns.index("text")
 
     def keep(batches):
-        for batch in batches:
+        for batch in slices(batches, at):
             found = [_judge(None, t.as_py() or "") for t in batch.column(at)]
             cleaned = batch.set_column(at, batch.schema.field(at), pa.array([f[-1] for f in found], batch.schema.field(at).type))
             yield cleaned.filter(pa.array([f[-2] for f in found], pa.bool_()))

@@ -75,17 +75,24 @@ def mix_sources(
     documents. Adds one column ``mix``: ``size`` and ``source_size`` (words),
     ``target`` (words to take of the source), and ``draws``, an array with
     the ``shard``, ``place`` (order in the shard) and ``words`` of each copy
-    taken. A draw takes the whole document, but a source's last draw stops
-    at the word that reaches the target. Texts without words are not drawn.
-    One row per input row; a rerun gives the same mix. A former ``mix`` column is replaced.
+    taken. Documents are taken whole: a source's last one is in if that ends
+    nearer to the target than leaving it out. Texts without words are not
+    drawn. One row per input row; a rerun gives the same mix. A former
+    ``mix`` column is replaced.
 
     The driver holds one number per source and shard.
     """
+    others = [f"row.`{name}`" for name in docs.columns if name != "mix"]
+    return _with_draws(docs, weights, shards, seed).select(*others, "mix")
+
+
+def _with_draws(docs: DataFrame, weights: tuple[float, ...], shards: int, seed: int) -> DataFrame:
+    """Each row of ``docs`` as a struct ``row``, beside its ``mix``."""
     count = docs.count()
     slices = max(1, math.ceil(count / _SLICE_DOCUMENTS))
     order = F.xxhash64(F.lit(seed), "doc_id", "text")
-    known = docs.withColumn("mix", F.struct(
-        word_count(F.col("text")).alias("size"), order.alias("order"), F.pmod(order, F.lit(slices)).alias("slice")))
+    known = docs.select(F.struct(*docs.columns).alias("row"), "source", F.struct(
+        word_count(F.col("text")).alias("size"), order.alias("order"), F.pmod(order, F.lit(slices)).alias("slice")).alias("mix"))
     sums = staged(known.groupBy("source", "mix.slice").agg(F.sum("mix.size").alias("words")), "source-slices")
     found = sums.groupBy("source").agg(F.sum("words").alias("words")).collect()
     found.sort(key=lambda row: (row["source"] is None, row["source"] or ""))
@@ -101,7 +108,7 @@ def mix_sources(
     slice_starts = (sums.withColumn("before", before).withColumnRenamed("source", "name")
                     .join(plan, F.col("name").eqNullSafe(F.col("source")))
                     .select(F.struct("name", "slice", "before", "source_size", "target", "ends").alias("of_slice")))
-    within = Window.partitionBy("source", "mix.slice").orderBy("mix.order", "doc_id")
+    within = Window.partitionBy("source", "mix.slice").orderBy("mix.order", "row.doc_id")
     placed = known.withColumn("mix", F.col("mix").withField(
         "start", F.sum("mix.size").over(within.rowsBetween(Window.unboundedPreceding, 0)) - F.col("mix.size")))
     joined = placed.join(slice_starts, F.col("source").eqNullSafe(F.col("of_slice.name"))
@@ -109,26 +116,19 @@ def mix_sources(
 
     def draw(turn):
         start = turn * F.col("of_slice.source_size") + F.col("of_slice.before") + F.col("mix.start")
-        words = F.least(F.col("mix.size"), F.round("of_slice.target").cast("long") - start)
+        words = F.when(2 * start + F.col("mix.size") <= 2 * F.col("of_slice.target"), F.col("mix.size")).otherwise(0)
         shard = F.size(F.filter("of_slice.ends", lambda end: end <= F.floor(start / block)))
         return F.struct(shard.alias("shard"), F.xxhash64("mix.order", turn).alias("place"), words.alias("words"))
 
     draws = F.filter(F.transform(F.sequence(F.lit(0), F.lit(MOST_PASSES - 1)), draw), lambda d: d["words"] > 0)
-    return joined.withColumn("mix", F.struct(
-        "mix.size", "of_slice.source_size", "of_slice.target", draws.alias("draws"))).drop("of_slice")
+    return joined.select("row", F.struct(
+        "mix.size", "of_slice.source_size", "of_slice.target", draws.alias("draws")).alias("mix"))
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, shards: int = SHARDS) -> DataFrame:
-    """The mix itself: a row of ``docs`` for each draw, in one partition per shard and shuffled within it.
-
-    A text that is taken in part ends at its last word taken.
-    """
-    mixed = mix_sources(docs, weights, shards).withColumn("draw", F.explode("mix.draws"))
-    words = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
-    text = F.when(F.col("draw.words") < F.col("mix.size"), F.array_join(F.slice(words, 1, F.col("draw.words").cast("int")), "")) \
-        .otherwise(F.col("text"))
-    return (mixed.withColumn("text", text).repartition(shards, "draw.shard")
-            .sortWithinPartitions("draw.shard", "draw.place").select(*docs.columns))
+    """The mix itself: a row of ``docs`` for each draw, in one partition per shard and shuffled within it."""
+    drawn = _with_draws(docs, weights, shards, SEED).select("row", F.explode("mix.draws").alias("draw"))
+    return drawn.repartition(shards, "draw.shard").sortWithinPartitions("draw.shard", "draw.place").select("row.*")
 
 
 def mixed_corpus(spark: SparkSession, folder: str) -> DataFrame:

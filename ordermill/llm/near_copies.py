@@ -219,9 +219,9 @@ def keep_one_of_each(docs: DataFrame, similar_percent: int = SIMILAR_PERCENT) ->
     stays; rows without a ``doc_id`` all stay.
     """
     copies = link_near_copies(docs, similar_percent).where("doc_id <> component_id").select("doc_id").distinct()
-    same = Window.partitionBy("doc_id", "__text").orderBy("__text")
-    return (docs.join(copies, "doc_id", "left_anti").withColumn("__text", F.xxhash64("text"))
-            .withColumn("__copy", F.row_number().over(same)).where("doc_id IS NULL OR __copy = 1").select(*docs.columns))
+    same = Window.partitionBy("row.doc_id", "digest").orderBy("digest")
+    return (docs.join(copies, "doc_id", "left_anti").select(F.struct(*docs.columns).alias("row"), F.xxhash64("text").alias("digest"))
+            .withColumn("copy", F.row_number().over(same)).where("row.doc_id IS NULL OR copy = 1").select("row.*"))
 
 
 def corpus_near_copies(spark: SparkSession, folder: str) -> DataFrame:

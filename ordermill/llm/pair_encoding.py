@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.llm.text import documents
+from ordermill.llm.text import documents, slices
 
 VOCABULARY = "byte_bpe_50k.json"
 
@@ -29,11 +29,9 @@ _WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 
-# Encoded words that a worker remembers.
-_REMEMBERED = 1 << 18
-
-# Texts passed on together, to bound a batch's memory.
-_TEXTS = 256
+# Encoded words and judged pairs of tokens that a worker remembers; longer words are encoded anew.
+_REMEMBERED = 1 << 17
+_REMEMBERED_LENGTH = 64
 
 
 def _printable_bytes() -> dict[str, int]:
@@ -43,17 +41,11 @@ def _printable_bytes() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-class Vocabulary:
-    """A byte-level vocabulary from its JSON definition; its tables are built on first use."""
+class Encoder:
+    """Turns text into the token ids of a byte-level vocabulary, given by its JSON definition."""
 
     def __init__(self, definition: str):
-        self.definition = definition
-        self._ready = False
-
-    def prepare(self) -> Vocabulary:
-        if self._ready:
-            return self
-        model = json.loads(self.definition)
+        model = json.loads(definition)
         byte_of, ids = _printable_bytes(), model["model"]["vocab"]
         text = lambda token: bytes(byte_of[c] for c in token)
         # Ranks: 0 to 255 are single bytes, then merges in order.
@@ -73,16 +65,10 @@ class Vocabulary:
         for token, rank in rank_of.items():
             self.matches.add_word(token.decode("latin-1"), rank)
         self.matches.make_automaton()
-        self.compatible: dict[tuple[int, int], bool] = {}
+        self.compatible: dict[int, bool] = {}
         self.known: dict[str, bytes] = {}
         self.special = {t["content"]: t["id"] for t in model["added_tokens"]}
         self.specials = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
-        pieces = {i: text(t) for t, i in ids.items() if t not in self.special} | {i: t.encode() for t, i in self.special.items()}
-        sizes = np.array([len(pieces.get(i, b"")) for i in range(max(pieces) + 1)])
-        self.offsets = np.concatenate([[0], np.cumsum(sizes)])
-        self.tokens = np.frombuffer(b"".join(pieces.get(i, b"") for i in range(len(sizes))), np.uint8)
-        self._ready = True
-        return self
 
     def _fits(self, left: int, right: int) -> bool:
         """Whether the merges can leave ``left`` and ``right`` side by side.
@@ -90,7 +76,8 @@ class Vocabulary:
         Undoes the latest merge of either side again and again; the pair is
         impossible if at the seam an earlier merge would have applied.
         """
-        known = self.compatible.get((left, right))
+        pair = left << 32 | right
+        known = self.compatible.get(pair)
         if known is not None:
             return known
         a, b, latest, fits = left, right, len(self.parts), True
@@ -105,7 +92,7 @@ class Vocabulary:
             else:
                 # An equal or later merge on the right comes after one at the seam.
                 latest, b = b + 1, self.parts[b][0]
-        self.compatible[left, right] = fits
+        self.compatible[pair] = fits
         return fits
 
     def _encode_word(self, word: str) -> bytes:
@@ -140,14 +127,28 @@ class Vocabulary:
             for word in _WORDS.findall(piece):
                 ids = self.known.get(word)
                 if ids is None:
-                    if len(self.known) >= _REMEMBERED:
-                        self.known.clear()
                     if len(self.compatible) >= 4 * _REMEMBERED:
                         self.compatible.clear()
-                    ids = self.known[word] = self._encode_word(word)
+                    ids = self._encode_word(word)
+                    if len(word) <= _REMEMBERED_LENGTH:
+                        if len(self.known) >= _REMEMBERED:
+                            self.known.clear()
+                        self.known[word] = ids
                 out.append(ids)
         return np.frombuffer(b"".join(out), np.int32)
 
+
+class Decoder:
+    """Turns token ids back into text by one string of all tokens and their offsets in it."""
+
+    def __init__(self, definition: str):
+        model, byte_of = json.loads(definition), _printable_bytes()
+        pieces = {i: bytes(byte_of[c] for c in t) for t, i in model["model"]["vocab"].items() if all(c in byte_of for c in t)}
+        pieces |= {t["id"]: t["content"].encode() for t in model["added_tokens"]}
+        sizes = np.array([len(pieces.get(i, b"")) for i in range(max(pieces) + 1)])
+        self.offsets = np.concatenate([[0], np.cumsum(sizes)])
+        self.tokens = np.frombuffer(b"".join(pieces.get(i, b"") for i in range(len(sizes))), np.uint8)
+
     def decode(self, ids: np.ndarray) -> str:
         """The text of token ids; bytes that are not UTF-8 become replacement characters."""
         first, size = self.offsets[ids], self.offsets[ids + 1] - self.offsets[ids]
@@ -156,36 +157,30 @@ class Vocabulary:
         return self.tokens[places].tobytes().decode("utf-8", "replace")
 
 
-def load_vocabulary(folder: str | None = None, name: str = VOCABULARY) -> Vocabulary:
-    """The vocabulary file ``name`` of a folder, by default the one that TOKENIZER_DIR names."""
+def load_vocabulary(folder: str | None = None, name: str = VOCABULARY) -> str:
+    """The JSON definition in file ``name`` of a folder, by default the one that TOKENIZER_DIR names."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
-        return Vocabulary(file.read())
-
-
-def _slices(batches):
-    for batch in batches:
-        for start in range(0, batch.num_rows, _TEXTS):
-            yield batch.slice(start, _TEXTS)
+        return file.read()
 
 
-def _prepared(shared: dict) -> Vocabulary:
-    """The vocabulary of a broadcast, built once per worker and kept in it."""
-    if "ready" not in shared:
-        shared["ready"] = Vocabulary(shared["definition"]).prepare()
-    return shared["ready"]
+def _prepared(shared: dict, kind: type):
+    """The encoder or decoder of a broadcast vocabulary, built once per worker and kept in it."""
+    if kind not in shared:
+        shared[kind] = kind(shared["definition"])
+    return shared[kind]
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
     """``doc_id`` and ``ids``, the token ids of the whole ``text``, one row per input row.
 
     A NULL or empty text has no ids. Other columns are ignored. The
     vocabulary is broadcast; its size does not depend on the data.
     """
-    shared = docs.sparkSession.sparkContext.broadcast({"definition": vocabulary.definition})
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": vocabulary})
 
     def encode(batches):
-        encoder = _prepared(shared.value)
-        for rows in _slices(batches):
+        encoder = _prepared(shared.value, Encoder)
+        for rows in slices(batches):
             found = [encoder.encode(t.as_py() or "") for t in rows["text"]]
             ids = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum([len(f) for f in found])]).astype(np.int32),
                                            np.concatenate([np.empty(0, np.int32), *found]))
@@ -194,13 +189,13 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return docs.selectExpr("cast(doc_id AS long) AS doc_id", "text").mapInArrow(encode, "doc_id long, ids array<int>")
 
 
-def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def decode_ids(encoded: DataFrame, vocabulary: str) -> DataFrame:
     """``encoded`` (``doc_id``, ``ids``) with ``text``, the decoded ids; NULL ids give an empty text."""
-    shared = encoded.sparkSession.sparkContext.broadcast({"definition": vocabulary.definition})
+    shared = encoded.sparkSession.sparkContext.broadcast({"definition": vocabulary})
 
     def decode(batches):
-        decoder = _prepared(shared.value)
-        for rows in _slices(batches):
+        decoder = _prepared(shared.value, Decoder)
+        for rows in slices(batches, "ids"):
             texts = [decoder.decode(ids.values.to_numpy() if ids.is_valid else np.empty(0, np.int32)) for ids in rows["ids"]]
             yield pa.RecordBatch.from_arrays([rows["doc_id"], rows["ids"], pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 

@@ -8,6 +8,7 @@ in every document and different ones stay different.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,9 @@ from ordermill.llm.text import documents
 
 ROUNDS = 8
 
+# Setting of the session that holds the secret key.
+KEY_SETTING = "spark.ordermill.pseudonymKey"
+
 _EMAIL = r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 _ADDRESS = r"\d{1,3}(?:\.\d{1,3}){3}(?![.]?\d)"
 _ISO_DATE = r"\d{4}-\d{2}-\d{2}(?!\d)"
@@ -172,6 +176,20 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     return docs.withColumn("text", F.when(F.col("text").rlike(_CANDIDATE), joined).otherwise(F.col("text")))
 
 
-def pseudonymized_corpus(spark: SparkSession, folder: str, key: str = "pseudonym key") -> DataFrame:
-    """Every document's text with pseudonyms for personal data."""
-    return pseudonymize(documents(spark, folder).select("doc_id", "text"), key)
+def session_key(spark: SparkSession) -> str:
+    """The secret key that the session's setting ``spark.ordermill.pseudonymKey`` holds.
+
+    Who knows the key can undo the pseudonyms. Without the setting a random
+    key is drawn for the session: pseudonyms then link documents within the
+    session, but not across sessions.
+    """
+    key = spark.conf.get(KEY_SETTING, None)
+    if not key:
+        key = secrets.token_hex(32)
+        spark.conf.set(KEY_SETTING, key)
+    return key
+
+
+def pseudonymized_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text with pseudonyms for personal data, under the session's key."""
+    return pseudonymize(documents(spark, folder).select("doc_id", "text"), session_key(spark))

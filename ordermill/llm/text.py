@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -19,6 +22,11 @@ WORD = r"[^\x20\x09-\x0D]+"
 # holds a few numpy arrays of eight bytes per word or byte of a group.
 GROUP_BYTES = 4 << 20
 
+# Texts and bytes of text that a Python task handles at a time, unless a single
+# text is longer. Arrow batches are bounded by rows alone.
+SLICE_TEXTS = 256
+SLICE_BYTES = 2 << 20
+
 _MULTIPLIERS = np.random.default_rng(20110101).integers(1 << 62, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
 
 
@@ -58,6 +66,23 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def slices(
+    batches: Iterable[pa.RecordBatch], text: str | int = "text", texts: int = SLICE_TEXTS, size: int = SLICE_BYTES,
+) -> Iterator[pa.RecordBatch]:
+    """The rows of Arrow batches in slices of at most ``texts`` rows and about ``size`` bytes (or items) of column ``text``."""
+    for batch in batches:
+        column = batch.column(text)
+        length = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length
+        ends = np.cumsum(pc.fill_null(length(column), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        start = 0
+        while start < batch.num_rows:
+            before = ends[start - 1] if start else 0
+            full = int(np.searchsorted(ends, before + size, side="right"))
+            end = min(max(full, start + 1), start + texts)
+            yield batch.slice(start, end - start)
+            start = end
+
+
 def word_hashes(words: list[bytes]) -> np.ndarray:
     """A 64-bit hash of each word."""
     return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))

@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.llm.text import slices
+
 ROLES = ("system", "user", "assistant")
 
 # Words that name a speaker at the start of a line.
@@ -61,7 +63,7 @@ def fit_speaker_model(labelled: DataFrame) -> dict[str, np.ndarray]:
     def count(batches):
         steps = np.zeros((_START + 1, _START), np.int64)
         shown = np.zeros((_START, _FEATURES), np.int64)
-        for batch in batches:
+        for batch in slices(batches):
             for text, states in zip(batch["text"].to_pylist(), batch["states"].to_pylist()):
                 path = [number.get((s["role"], s["opens"])) for s in states]
                 for before, state, feature in zip([_START, *path], path, _observed(text.split("\n"))):
@@ -120,7 +122,7 @@ def parse_transcripts(transcripts: DataFrame, model: dict[str, np.ndarray]) -> D
     kinds = pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))
 
     def parse(batches):
-        for batch in batches:
+        for batch in slices(batches):
             turns = [_turns(t, model) if t and t.strip() else [] for t in batch["text"].to_pylist()]
             rendered = ["\n".join(f"<|{t['role']}|>\n{t['text']}" for t in own) for own in turns]
             yield pa.RecordBatch.from_arrays([batch["conv_id"], batch["part"], pa.array(turns, kinds), pa.array(rendered, pa.string())],
