@@ -33,7 +33,7 @@ _STATES = 12  # of the network in each direction
 _WIDTH = 12  # of a word's own vector, and of its letters'
 _TRIPLES = 4096
 _KNOWN_IN = 8  # texts of the sample that a word with its own vector is in
-_WINDOWS = 1024  # scored at a time
+_WINDOWS = 512  # scored at a time; products of this size stay on one core
 
 # ASCII characters other than letters and digits part words.
 _BREAKS = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
