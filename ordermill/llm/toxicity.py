@@ -23,8 +23,8 @@ WINDOW = 64
 STEP = 48
 
 # Most texts of each label that the network is fitted to, and bytes of such a text.
-FIT_TEXTS = 1500
-FIT_BYTES = 1 << 17
+FIT_TEXTS = 1000
+FIT_BYTES = 1 << 15
 
 PASSES = 8
 SEED = 5
@@ -199,7 +199,8 @@ def fit_network(texts: list[bytes], toxic: list[int], passes: int = PASSES, seed
     step = 0
     for turn in range(passes if texts else 0):
         if turn % 2:
-            best = [int(scores.argmax()) for scores in score_windows(split, weights, known)]
+            best = [int(scores.argmax()) for start in range(0, len(split), 128)
+                    for scores in score_windows(split[start:start + 128], weights, known)]
         elif not turn:
             best = [int(rng.integers(max(1, -(-(len(words) - WINDOW) // STEP) + 1))) for words in split]
         shown = [words[b * STEP:b * STEP + WINDOW] for b, words in zip(best, split)]
@@ -216,18 +217,21 @@ def fit_network(texts: list[bytes], toxic: list[int], passes: int = PASSES, seed
 
 
 def fit_toxicity(
-    labelled: DataFrame, most_texts: int = FIT_TEXTS, most_bytes: int = FIT_BYTES, passes: int = PASSES,
+    docs: DataFrame, labels: DataFrame, most_texts: int = FIT_TEXTS, most_bytes: int = FIT_BYTES, passes: int = PASSES,
 ) -> tuple[Weights, dict[bytes, int]]:
-    """The network fitted to a bounded sample of ``labelled`` (``doc_id``, ``text``, ``toxic``).
+    """The network fitted to a bounded sample of ``docs`` (``doc_id``, ``text``) with ``labels`` (``doc_id``, ``toxic``).
 
-    Taken are up to ``most_texts`` texts of each label, chosen by a hash, of
-    up to ``most_bytes`` each; the driver holds no more. Rows whose label is
-    neither 0 nor 1 are left out. Without rows every text scores 0.5 or so.
+    A hash of the id chooses up to ``most_texts`` labels of each kind. Of
+    their texts those of up to ``most_bytes`` are learnt from, so the driver
+    holds no more than that. Labels other than 0 and 1 are left out. Without
+    any, every text scores 0.5 or so.
     """
-    order = F.xxhash64("doc_id", "text")
-    known = labelled.where(F.coalesce(F.octet_length("text"), F.lit(0)) <= most_bytes).select(
-        "doc_id", F.col("text").cast("binary").alias("text"), "toxic")
-    rows = [row for label in (0, 1) for row in known.where(F.col("toxic") == label).orderBy(order, "doc_id").limit(most_texts).collect()]
+    order = F.xxhash64("doc_id")
+    kinds = [labels.where(F.col("toxic") == kind).select("doc_id", "toxic").orderBy(order, "doc_id").limit(most_texts) for kind in (0, 1)]
+    chosen = F.broadcast(kinds[0].unionByName(kinds[1]))
+    short = docs.where(F.coalesce(F.octet_length("text"), F.lit(0)) <= most_bytes).select("doc_id", F.col("text").cast("binary").alias("text"))
+    rows = short.join(chosen, "doc_id").limit(2 * most_texts).collect()
+    rows.sort(key=lambda row: (row["doc_id"], bytes(row["text"] or b"")))
     return fit_network([bytes(row["text"] or b"") for row in rows], [row["toxic"] for row in rows], passes)
 
 
@@ -262,5 +266,5 @@ def corpus_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     docs = documents(spark, folder).select("doc_id", "text")
     labels = spark.read.parquet(f"{folder}/labels.parquet").where("toxic IS NOT NULL").where(~held_out).select("doc_id", "toxic")
-    scored = score_toxicity(docs, fit_toxicity(docs.join(labels, "doc_id")))
+    scored = score_toxicity(docs, fit_toxicity(docs, labels))
     return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "window")

@@ -48,7 +48,7 @@ def test_held_out_texts_and_odd_rows(spark):
     rng = random.Random(1)
     rows = [(i, _text(rng, rng.randint(20, 200), i % 3 == 0), int(i % 3 == 0), "x") for i in range(900)]
     labelled = spark.createDataFrame(rows[:700] + [(5000, None, 0, "x"), (5001, "odd", None, "x")], "doc_id long, text string, toxic int, score string")
-    network = toxicity.fit_toxicity(labelled)
+    network = toxicity.fit_toxicity(labelled.drop("toxic"), labelled.select("doc_id", "toxic"))
     late = _text(rng, 3000, False) + " you dolt, you wastrel"
     odd = [(6000, None, None, "x"), (6001, "", None, "x"), (None, late, None, "x"), (6002, "é" * 5000, None, "x"), (6003, "!?", None, "x")]
     got = toxicity.score_toxicity(spark.createDataFrame(rows[700:] + odd, labelled.schema).repartition(3), network).collect()
@@ -60,6 +60,6 @@ def test_held_out_texts_and_odd_rows(spark):
 
 
 def test_without_labels(spark):
-    network = toxicity.fit_toxicity(spark.createDataFrame([], "doc_id long, text string, toxic int"))
     docs = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
+    network = toxicity.fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert 0 <= toxicity.score_toxicity(docs, network).first().score <= 1 and toxicity.score_toxicity(docs.limit(0), network).count() == 0
