@@ -38,8 +38,7 @@ def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each text and the text decoded from them."""
-    vocabulary = pair_encoding.load_vocabulary()
-    return pair_encoding.decode_ids(pair_encoding.encode_texts(docs, vocabulary), vocabulary)
+    return pair_encoding.encode_texts(docs, pair_encoding.load_vocabulary(), decode=True)
 
 
 STAGES: list[tuple[str, Stage]] = [

@@ -170,23 +170,33 @@ def _prepared(shared: dict, kind: type):
     return shared[kind]
 
 
-def encode_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
+def _id_lists(found: list[np.ndarray]) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum([len(f) for f in found])]).astype(np.int32),
+                                    np.concatenate([np.empty(0, np.int32), *found]))
+
+
+def encode_texts(docs: DataFrame, vocabulary: str, decode: bool = False) -> DataFrame:
     """``doc_id`` and ``ids``, the token ids of the whole ``text``, one row per input row.
 
     A NULL or empty text has no ids. Other columns are ignored. The
-    vocabulary is broadcast; its size does not depend on the data.
+    vocabulary is broadcast; its size does not depend on the data. With
+    ``decode`` the ids are turned back at once and ``text`` is added, as
+    :func:`decode_ids` would, without a second Python worker per task.
     """
     shared = docs.sparkSession.sparkContext.broadcast({"definition": vocabulary})
 
     def encode(batches):
         encoder = _prepared(shared.value, Encoder)
+        decoder = _prepared(shared.value, Decoder) if decode else None
         for rows in slices(batches):
             found = [encoder.encode(t.as_py() or "") for t in rows["text"]]
-            ids = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum([len(f) for f in found])]).astype(np.int32),
-                                           np.concatenate([np.empty(0, np.int32), *found]))
-            yield pa.RecordBatch.from_arrays([rows["doc_id"], ids], ["doc_id", "ids"])
+            columns = {"doc_id": rows["doc_id"], "ids": _id_lists(found)}
+            if decoder:
+                columns["text"] = pa.array(map(decoder.decode, found), pa.string())
+            yield pa.RecordBatch.from_pydict(columns)
 
-    return docs.selectExpr("cast(doc_id AS long) AS doc_id", "text").mapInArrow(encode, "doc_id long, ids array<int>")
+    return docs.selectExpr("cast(doc_id AS long) AS doc_id", "text").mapInArrow(
+        encode, "doc_id long, ids array<int>" + (", text string" if decode else ""))
 
 
 def decode_ids(encoded: DataFrame, vocabulary: str) -> DataFrame:
@@ -204,9 +214,7 @@ def decode_ids(encoded: DataFrame, vocabulary: str) -> DataFrame:
 
 def encoded_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts of every document, with digests of its ids and of the text decoded from them."""
-    vocabulary = load_vocabulary()
-    decoded = decode_ids(encode_texts(documents(spark, folder), vocabulary), vocabulary)
-    return decoded.select(
+    return encode_texts(documents(spark, folder), load_vocabulary(), decode=True).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"))
