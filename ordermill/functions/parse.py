@@ -43,6 +43,11 @@ def convert(text: Column, data_type: T.DataType) -> tuple[Column, Column]:
     return value, ok
 
 
+def day_first_date(text: Column) -> Column:
+    """The date of a ``d/M/yyyy`` text, day and month of one or two digits; NULL for any other text."""
+    return F.when(text.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"), F.try_to_date(text, "d/M/yyyy"))
+
+
 def first_failure(checks: list[tuple[str, Column]]) -> Column:
     """Name of the first check whose flag is false, else NULL."""
     expr = F.lit(None).cast("string")

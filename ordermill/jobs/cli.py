@@ -21,7 +21,7 @@ from ordermill.jobs import enrich as enrich_jobs
 from ordermill.jobs import load as load_jobs
 from ordermill.session import get_session
 from ordermill.sinks.tables import replace_table, table_exists
-from ordermill.sources.landing import scan_landing_lines, scan_new_landing_lines
+from ordermill.sources.landing import scan_landing_lines, scan_new_landing_lines, without_carriage_returns
 from ordermill.streaming import exports as streams
 
 
@@ -106,6 +106,7 @@ def build_parser() -> argparse.ArgumentParser:
     for p in jobs.choices.values():
         if any(a.dest == "landing" for a in p._actions) and not any(a.dest == "checkpoint" for a in p._actions):
             p.add_argument("--files", default="*", help="pattern of the file names to read, by default all")
+            p.add_argument("--crlf", action="store_true", help="lines end in a carriage return and a line feed")
     return parser
 
 
@@ -144,6 +145,8 @@ def run(args: argparse.Namespace, spark: SparkSession) -> dict:
         landed = scan_new_landing_lines(spark, args.landing, spark.table(args.manifest), args.files)
     else:
         landed = scan_landing_lines(spark, args.landing, args.files)
+    if args.crlf:
+        landed = without_carriage_returns(landed)
     if job == "load-replace":
         return {"job": job, **load_jobs.load_replace(landed, args.target)}
     if job == "load-append":

@@ -15,25 +15,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ordermill.functions.guards import is_guard_failure
 from ordermill.operators.records import (
     audit_lines,
+    classify_by_header,
     classify_export_lines,
     load_or_fail,
     load_rows,
     parse_export_lines,
     quarantined_lines,
+    repair_lines,
 )
 from ordermill.schemas import LOADED_EXPORTS, ORDER_COLUMNS, ORDER_LINES
 from ordermill.sinks.tables import (
     append_create,
     append_existing,
-    create_empty,
     overwrite_partitions,
     replace_table,
     table_exists,
 )
 from ordermill.session import broadcast_if_small, shared_dir, unique_table_name
+from ordermill.sources.landing import file_headers
 from ordermill.sources.tables import read_export_lines
 
 SOURCE_COLUMNS = ["export_file", "line_no"]
@@ -43,32 +44,92 @@ def load_replace(lines: DataFrame, target: str) -> dict:
     """Load every non-header line into ``target``, creating or replacing it.
 
     Any line of more than 24 fields or with an unconvertible value fails
-    the job, and the former table stays as it was. Returns the counts of
-    lines read and header lines dropped.
+    the job. Whenever it fails or is stopped, the target has either its
+    former rows or the new ones, whole. Returns the counts of lines read and
+    header lines dropped.
     """
     audited, seen = audit_lines(lines)
     replace_table(load_or_fail(parse_export_lines(audited)), target, ORDER_LINES)
     return dict(seen.get)
 
 
-def load_append(lines: DataFrame, target: str) -> dict:
-    """Append every non-header line to the existing ``target``, by position and under its own types.
+def line_schema(spark: SparkSession, target: str) -> T.StructType:
+    """The fields of an export line under the types that the existing table ``target`` gives these names.
 
-    A missing target, a line of more than 24 fields or an unconvertible
-    value fails the job; the target is then unchanged.
+    A missing table, or one that lacks a name, raises an error.
     """
-    spark = lines.sparkSession
     if not table_exists(spark, target):
         raise ValueError(f"table {target} does not exist")
-    own = spark.table(target).schema.fields
-    if len(own) != len(ORDER_COLUMNS):
-        raise ValueError(f"{target} has {len(own)} columns, export lines have {len(ORDER_COLUMNS)}")
-    schema = T.StructType([T.StructField(name, f.dataType) for name, f in zip(ORDER_COLUMNS, own)])
+    own = {f.name: f.dataType for f in spark.table(target).schema.fields}
+    missing = [name for name in ORDER_COLUMNS if name not in own]
+    if missing:
+        raise ValueError(f"{target} lacks the columns {', '.join(missing)}")
+    return T.StructType([T.StructField(name, own[name]) for name in ORDER_COLUMNS])
+
+
+def load_append(lines: DataFrame, target: str, quarantine_table: str | None = None) -> dict:
+    """Append every non-header line to the existing ``target``, by column name and under its own types.
+
+    Text columns take a field's text unchanged; columns that export lines do
+    not have stay NULL. A line of more than 24 fields or an unconvertible
+    value fails the job and leaves the target unchanged, or goes to
+    ``quarantine_table`` with its reason if one is named. A missing target or
+    one without all names always fails. Returns the counts of lines read and
+    header lines dropped.
+    """
+    schema = line_schema(lines.sparkSession, target)
     audited, seen = audit_lines(lines)
-    append_existing(load_or_fail(parse_export_lines(audited, schema), schema=schema), target)
+    parsed = parse_export_lines(audited, schema)
+    if quarantine_table is None:
+        append_existing(load_or_fail(parsed, schema=schema), target)
+    else:
+        append_existing(load_rows(parsed, schema=schema), target)
+        append_create(quarantined_lines(parse_export_lines(lines, schema), keep=SOURCE_COLUMNS), quarantine_table)
     return dict(seen.get)
 
 
+def load_by_header_names(lines: DataFrame, orders_table: str, quarantine_table: str, refused_table: str,
+                         strict: bool = False) -> None:
+    """Append export files to ``orders_table``, each field under the name that its file's header gives it.
+
+    Files may order their columns as they like. A file that names a column
+    which orders do not have is refused whole and listed in
+    ``refused_table`` with that name. Lines that cannot load go to
+    ``quarantine_table`` with their reason. If ``strict``, any refused file or
+    line fails the job before a table changes.
+    """
+    known = F.array(*map(F.lit, ORDER_COLUMNS))
+    unknown = F.get(F.array_except(F.split("header", ",", -1), known), 0)
+    refused = file_headers(lines).select("export_file", unknown.alias("column")).where("column IS NOT NULL")
+    classified = classify_by_header(lines)
+    if strict:
+        if not refused.isEmpty():
+            raise ValueError(f"a file names a column that orders do not have: {refused.first()}")
+        append_create(load_or_fail(classified, keep=SOURCE_COLUMNS), orders_table, LOADED_EXPORTS)
+        return
+    append_create(load_rows(classified, keep=SOURCE_COLUMNS), orders_table, LOADED_EXPORTS)
+    append_create(quarantined_lines(classified.where("_reason <> 'unknown_column'"), keep=SOURCE_COLUMNS), quarantine_table)
+    append_create(refused, refused_table)
+
+
+def repair_quarantined_lines(spark: SparkSession, quarantine_table: str, orders_table: str) -> None:
+    """Move the quarantined lines that can be repaired to ``orders_table``; the others stay with their reason.
+
+    The orders table gets its rows first. If the job stops before the repaired
+    lines have left the quarantine, the next run finds their rows by file and
+    line number and adds none twice.
+    """
+    quarantined = spark.table(quarantine_table)
+    repaired = repair_lines(quarantined.select(*SOURCE_COLUMNS, "line").distinct()).where("_repaired").drop("_repaired")
+    if table_exists(spark, orders_table):
+        new = repaired.join(spark.table(orders_table).select(*SOURCE_COLUMNS), SOURCE_COLUMNS, "left_anti")
+        shared_dir(spark)
+        repaired = new.checkpoint(eager=True)  # so the table is not read while rows are added to it
+    append_create(repaired, orders_table, LOADED_EXPORTS)
+    moved = spark.table(orders_table).select(*SOURCE_COLUMNS)
+    replace_table(quarantined.join(moved, SOURCE_COLUMNS, "left_anti").select(*quarantined.columns), quarantine_table)
+
+
 def file_report(classified: DataFrame) -> DataFrame:
     """Per export file: landed_at and counts of lines by outcome.
 
@@ -196,31 +257,6 @@ def committed_rows(spark: SparkSession, table: str, manifest_table: str) -> Data
 # for the landing folder; targets are fresh tables.
 
 
-def _empty_on_failure(spark: SparkSession, target: str, run) -> DataFrame:
-    """Run a load; after a data failure return what the target still holds."""
-    try:
-        run()
-    except Exception as error:
-        if not is_guard_failure(error):
-            raise
-    if table_exists(spark, target):
-        return spark.table(target)
-    return spark.createDataFrame([], ORDER_LINES)
-
-
-def load_orders_csv_replace(spark: SparkSession, folder: str) -> DataFrame:
-    """The target after a create-or-replace load (unchanged if the load fails)."""
-    target = unique_table_name("orders")
-    return _empty_on_failure(spark, target, lambda: load_replace(read_export_lines(spark, folder), target))
-
-
-def load_orders_csv_append(spark: SparkSession, folder: str) -> DataFrame:
-    """An empty orders table after an append load (unchanged if the load fails)."""
-    target = unique_table_name("orders")
-    create_empty(spark, target, ORDER_LINES)
-    return _empty_on_failure(spark, target, lambda: load_append(read_export_lines(spark, folder), target))
-
-
 def load_orders_csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Rows loaded by the quarantining load, with their file and line number."""
     orders, quarantine, report = (unique_table_name(n) for n in ("orders", "quarantine", "load_report"))
@@ -251,3 +287,12 @@ def load_new_exports_only(spark: SparkSession, folder: str) -> DataFrame:
     for _ in range(2):
         load_new_files(read_export_lines(spark, folder), orders, quarantine, manifest)
     return committed_rows(spark, orders, manifest)
+
+
+def repaired_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """The orders table after two runs that repair the folder's quarantined lines."""
+    orders, quarantine = unique_table_name("orders"), unique_table_name("quarantine")
+    append_create(export_line_errors(read_export_lines(spark, folder)), quarantine)
+    for _ in range(2):
+        repair_quarantined_lines(spark, quarantine, orders)
+    return spark.table(orders)

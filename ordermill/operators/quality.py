@@ -7,7 +7,9 @@ group where a report groups on them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.text import only_digits, split_parts
@@ -16,21 +18,32 @@ from ordermill.schemas import LINE_KEY_COLUMNS
 from ordermill.session import broadcast_if_small
 
 
-def validate_order_lines(lines: DataFrame) -> DataFrame:
-    """One row per (line, broken rule) for ids and measures that would fail enrichment."""
+def _id_rules() -> list[tuple[str, Column]]:
+    """The rules that a line's Order_ID and Product_ID may break."""
     oid, pid = split_parts("Order_ID", "-"), split_parts("Product_ID", "-")
 
     def bad_number(parts, i):
         p = F.get(parts, i)
         return (p != F.lit("")) & ~only_digits(p)
 
-    rules = [
+    return [
         ("order_id_missing", F.col("Order_ID").isNull()),
         ("order_id_short", F.size(oid) < 3),
         ("order_number_bad", bad_number(oid, 1) | bad_number(oid, 2)),
         ("product_id_missing", F.col("Product_ID").isNull()),
         ("product_id_short", F.size(pid) < 3),
         ("product_number_bad", bad_number(pid, 2)),
+    ]
+
+
+def lines_with_whole_ids(lines: DataFrame) -> DataFrame:
+    """The lines whose Order_ID and Product_ID break no rule."""
+    return lines.where(~reduce(Column.__or__, (F.coalesce(rule, F.lit(False)) for _, rule in _id_rules())))
+
+
+def validate_order_lines(lines: DataFrame) -> DataFrame:
+    """One row per (line, broken rule) for ids and measures that would fail enrichment."""
+    rules = _id_rules() + [
         ("sales_missing", F.col("Sales").isNull()),
         ("profit_missing", F.col("Profit").isNull()),
     ]
@@ -222,3 +235,20 @@ def lost_lines_by_cause(lines: DataFrame, people: DataFrame, modes: DataFrame) -
     return (flagged.where(cause.isNotNull()).groupBy(cause.alias("cause"))
             .agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("Order_ID").alias("orders"),
                  F.sum("Sales").alias("sales")))
+
+
+def audit_table(table: DataFrame, current: DataFrame) -> DataFrame:
+    """Distinct rows on which ``table`` and the ``current`` rows disagree, with an ``issue`` and the copies ``found``.
+
+    ``missing`` rows are current but not in the table, ``repeated`` ones are
+    current and in it more than once, ``stale`` ones are in it but not
+    current. Rows are the same if all columns of ``current`` are, NULLs being
+    equal. Both sides are counted in one aggregation, which combines copies
+    before its shuffle, so repeated rows are never paired.
+    """
+    columns = current.columns
+    marked = current.select(*columns, F.lit(1).alias("_current"), F.lit(0).alias("_found")).unionByName(
+        table.select(*columns, F.lit(0).alias("_current"), F.lit(1).alias("_found")))
+    counted = marked.groupBy(*columns).agg(F.max("_current").alias("_current"), F.sum("_found").alias("found"))
+    issue = (F.when(F.col("_current") == 0, "stale").when(F.col("found") == 0, "missing").when(F.col("found") > 1, "repeated"))
+    return counted.withColumn("issue", issue).where("issue IS NOT NULL").select(*columns, "issue", "found")

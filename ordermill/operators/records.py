@@ -9,14 +9,17 @@ string expressions instead.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordermill.functions.guards import apply_guard, guarded
-from ordermill.functions.parse import convert, first_failure
+from ordermill.functions.parse import convert, day_first_date, first_failure
 from ordermill.functions.text import split_parts
 from ordermill.schemas import CSV_HEADER, ORDER_COLUMNS, ORDER_LINES, all_text
+from ordermill.sources.landing import fields_with_header, named_field
 
 FIELDS = "_fields"
 
@@ -118,6 +121,58 @@ def quarantined_lines(parsed: DataFrame, keep: list[str], column: str = "line")
         *keep, column, F.col("_reason").alias("reason"), F.col("_column").alias("column"))
 
 
+def classify_by_header(lines: DataFrame, schema: T.StructType = ORDER_LINES) -> DataFrame:
+    """Every line after its file's header, its fields taken by the header's names.
+
+    Has export_file, line_no, line, ``_reason`` (``unknown_column`` for every
+    line of a file whose header has a name that ``schema`` lacks,
+    ``too_many_fields``, ``bad_value``, or NULL), ``_column`` (the unknown or
+    unconvertible one) and the typed columns of ``schema``.
+    """
+    unknown = F.array_except("names", F.array(*map(F.lit, schema.fieldNames())))
+    values = {f.name: convert(named_field(f.name), f.dataType) for f in schema.fields}
+    failing = first_failure([(name, ok) for name, (_, ok) in values.items()])
+    too_long = F.size("fields") > F.size("names")
+    reason = (F.when(F.size(unknown) > 0, "unknown_column").when(too_long, "too_many_fields")
+              .when(failing.isNotNull(), "bad_value"))
+    column = F.when(F.size(unknown) > 0, F.get(unknown, 0)).when(~too_long, failing)
+    return fields_with_header(lines).select(
+        "export_file", "line_no", "line", reason.alias("_reason"), column.alias("_column"),
+        *[value.alias(name) for name, (value, _) in values.items()])
+
+
+# Fields before and after the one that may hold commas, in an export line.
+_BEFORE_NAME = ORDER_COLUMNS.index("Product_Name")
+_AFTER_NAME = len(ORDER_COLUMNS) - _BEFORE_NAME - 1
+
+
+def repair_lines(quarantined: DataFrame) -> DataFrame:
+    """Quarantined lines read once more, by rules that allow the common faults of an export.
+
+    A product name within double quotes may hold commas, and dates may be
+    day first (``d/M/yyyy``). Nothing is guessed: a line with any other fault
+    keeps it. Has export_file, line_no, ``_repaired`` and the typed order
+    columns; quotes and spaces stay as they are.
+    """
+    fields, count = F.col(FIELDS), F.size(FIELDS)
+    name = F.array_join(F.slice(fields, _BEFORE_NAME + 1, F.greatest(count - _BEFORE_NAME - _AFTER_NAME, F.lit(0))), ",")
+    long = count > len(ORDER_COLUMNS)
+    joined = F.concat(F.slice(fields, 1, _BEFORE_NAME), F.array(name), F.slice(fields, F.greatest(count - _AFTER_NAME + 1, F.lit(1)), _AFTER_NAME))
+    quoted = name.startswith('"') & name.endswith('"')
+    once = with_fields(quarantined).select(
+        "export_file", "line_no", (~long | quoted).alias("_quoted"), F.explode(F.array(F.when(long, joined).otherwise(fields))).alias(FIELDS))
+    values, checks = [], []
+    for i, field in enumerate(ORDER_LINES.fields):
+        text = F.get(FIELDS, i)
+        value, ok = convert(text, field.dataType)
+        if isinstance(field.dataType, T.DateType):
+            value = F.coalesce(value, day_first_date(text))
+            ok = ok | value.isNotNull()
+        values.append(value.alias(field.name))
+        checks.append(ok)
+    return once.select("export_file", "line_no", reduce(Column.__and__, checks, F.col("_quoted")).alias("_repaired"), *values)
+
+
 def load_or_fail(parsed: DataFrame, keep: list[str] | None = None, schema: T.StructType = ORDER_LINES,
                  column: str = "line") -> DataFrame:
     """Typed rows of every parsed line; any line that cannot load fails the job."""

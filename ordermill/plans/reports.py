@@ -17,10 +17,9 @@ from ordermill.operators.records import (
     filter_header_lines as drop_headers,
     json_to_rows as parse_json_rows,
     rows_to_json as encode_json_rows,
-    split_csv_fixed_columns as split_fixed,
 )
 from ordermill.plans.enrichment import enrich
-from ordermill.schemas import ORDER_COLUMNS, ORDER_LINES
+from ordermill.schemas import ORDER_LINES
 from ordermill.session import broadcast_if_small, scratch_path
 from ordermill.session import unique_table_name
 from ordermill.sinks.tables import append_create, replace_table
@@ -45,12 +44,6 @@ def filter_header_lines(spark: SparkSession, folder: str) -> DataFrame:
     return drop_headers(read_export_lines(spark, folder)).select("export_file", "line_no", "line")
 
 
-def split_csv_fixed_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """Non-header export lines as 24 text columns by a bare comma split."""
-    lines = drop_headers(read_export_lines(spark, folder))
-    return split_fixed(lines, ORDER_COLUMNS, keep=["export_file", "line_no"])
-
-
 def read_csv_with_header(spark: SparkSession, folder: str) -> DataFrame:
     """Export rows with columns named by each file's own header line; longer lines as text with a reason."""
     return landing.read_csv_with_header(read_export_lines(spark, folder))
@@ -214,6 +207,16 @@ def daily_sales_by_market(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.daily_sales_by_market(_collapsed(spark, folder))
 
 
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products ordered together, over lines whose ids the enrichment accepts."""
+    return analytics.products_bought_together(quality.lines_with_whole_ids(read_order_lines(spark, folder)))
+
+
+def customer_retention_by_first_month(spark: SparkSession, folder: str) -> DataFrame:
+    """How many customers won in each month order again later."""
+    return analytics.customer_retention(_collapsed(spark, folder))
+
+
 def ship_days_by_mode(spark: SparkSession, folder: str) -> DataFrame:
     """Days from order to shipment per ship mode and market."""
     return analytics.ship_days_by_mode(_collapsed(spark, folder))

@@ -2,26 +2,20 @@
 
 Each write is one Spark job under the file commit protocol, so a job that
 fails (for example on a guard) publishes none of its files and the target
-keeps its former rows. Replacing is done by writing a staging table first
-and renaming it into place only after it is complete, because a failing
-``overwrite`` would otherwise drop or empty the old table. A single writer per
-target is assumed. If a run stops between the two renames, the next one
-first renames the old table back (``recover_table``).
+keeps its former rows. Replacing writes a version beside the target and
+switches the target over once it is complete, because a failing ``overwrite``
+would otherwise drop or empty the old table. A single writer per target is
+assumed.
 """
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordermill.session import shared_dir, unique_table_name
 
-# Follows a table's name, before a time, while it is being replaced.
-_RETIRED = "__retired_"
-
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select ``schema``'s columns by name, in its order and types.
@@ -54,22 +48,6 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
-def _drop(spark: SparkSession, name: str) -> None:
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-
-
-def recover_table(spark: SparkSession, table: str) -> None:
-    """Rename the former table back if a replace stopped before the new one was in place."""
-    if table_exists(spark, table):
-        return
-    base = table.split(".")[-1]
-    prefix = table[: -len(base)]
-    found = spark.sql(f"SHOW TABLES {'IN ' + prefix[:-1] if prefix else ''} LIKE '{base}{_RETIRED}*'").collect()
-    if found:
-        latest = max(row["tableName"] for row in found)
-        spark.sql(f"ALTER TABLE {prefix}{latest} RENAME TO {base}")
-
-
 def append_create(df: DataFrame, table: str, schema: T.StructType | None = None) -> None:
     """Append rows, creating the table when missing; a rerun appends again.
 
@@ -79,51 +57,66 @@ def append_create(df: DataFrame, table: str, schema: T.StructType | None = None)
     out.write.mode("append").format("parquet").saveAsTable(table)
 
 
-def replace_table(df: DataFrame, table: str, schema: T.StructType | None = None) -> None:
-    """Create the table or replace its contents; on failure keep the old table.
+def _location(spark: SparkSession, table: str) -> str:
+    """The folder that holds a table's files."""
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'")
+    return details.first()["data_type"]
 
-    The rows go to a fresh staging table. Only after that write succeeds is
-    the old table renamed away, the staging table renamed into place and the
-    old one dropped.
+
+def _make_current(spark: SparkSession, table: str, version: str) -> None:
+    """Let ``table`` show the rows of ``version``: one change of the catalog, so readers see either state whole."""
+    folder = _location(spark, version).replace("'", "\\'")
+    if table_exists(spark, table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+        spark.catalog.refreshTable(table)
+    else:
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.table(version).schema.fields)
+        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet LOCATION '{folder}'")
+
+
+def replace_table(df: DataFrame, table: str, schema: T.StructType | None = None) -> str:
+    """Create the table or replace its contents; whenever a run stops, the table is whole.
+
+    The rows are written as a table of their own, a version named after
+    ``table``. Only when that is complete does ``table`` take its folder, by a
+    single change of the catalog. Until then, and if anything fails, it shows
+    its former rows. It is never absent, and a stopped run needs no repair: the
+    next one writes a new version.
+
+    Columns and types stay as they are; others than the table's raise an
+    error, as does a partitioned table. Readers that began on the former
+    version can finish. Former versions stay until their owner drops them.
+    Returns the name of the new one.
     """
     spark = df.sparkSession
-    recover_table(spark, table)
     out = conform(df, schema) if schema is not None else df
-    base = table.split(".")[-1]
-    prefix = table[: -len(base)]
-    staging = prefix + unique_table_name(f"{base}__staging")
-    try:
-        out.write.mode("errorifexists").format("parquet").saveAsTable(staging)
-    except Exception:
-        _drop(spark, staging)
-        raise
     if table_exists(spark, table):
-        retired = f"{base}{_RETIRED}{time.time_ns():020d}"
-        spark.sql(f"ALTER TABLE {table} RENAME TO {retired}")
-        try:
-            spark.sql(f"ALTER TABLE {staging} RENAME TO {base}")
-        except Exception:
-            spark.sql(f"ALTER TABLE {prefix}{retired} RENAME TO {base}")
-            _drop(spark, staging)
-            raise
-        _drop(spark, prefix + retired)
-    else:
-        spark.sql(f"ALTER TABLE {staging} RENAME TO {base}")
+        kinds = lambda s: [(f.name, f.dataType) for f in s.fields]
+        if kinds(spark.table(table).schema) != kinds(out.schema):
+            raise ValueError(f"{table} has other columns than the rows that are to replace its contents")
+        if any(column.isPartition for column in spark.catalog.listColumns(table)):
+            raise ValueError(f"{table} is partitioned; replace its partitions instead")
+    version = unique_table_name(f"{table}__version")
+    out.write.mode("errorifexists").format("parquet").saveAsTable(version)
+    _make_current(spark, table, version)
+    return version
 
 
 def append_existing(df: DataFrame, table: str) -> None:
-    """Append into an existing table by column position, under its own types.
+    """Append into an existing table by column name, under its own types.
 
-    Fails when the table is missing; never creates it.
+    Columns that ``df`` lacks become NULL. Fails when the table is missing or
+    lacks one of ``df``'s columns; never creates it.
     """
     spark = df.sparkSession
     if not table_exists(spark, table):
         raise ValueError(f"table {table} does not exist")
-    target = spark.table(table).schema
-    if len(df.columns) != len(target.fields):
-        raise ValueError(f"{len(df.columns)} columns given, {table} has {len(target.fields)}")
-    positional = df.select(*[F.col(f"`{c}`").cast(f.dataType).alias(f.name) for c, f in zip(df.columns, target.fields)])
-    positional.write.insertInto(table)
+    conform(df, spark.table(table).schema).write.insertInto(table)
+
+
+def drop_version(spark: SparkSession, version: str) -> None:
+    """Drop a version that :func:`replace_table` returned and that is no longer current."""
+    spark.sql(f"DROP TABLE IF EXISTS {version}")
 
 
 def create_empty(spark: SparkSession, table: str, schema: T.StructType) -> None:

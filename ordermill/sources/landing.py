@@ -2,8 +2,9 @@
 
 A landing folder holds export files, possibly in sub-folders. Every file is
 read, whatever its name, unless the caller gives a name filter; Spark itself
-hides names that begin with ``_`` or ``.``. Lines keep a leading byte-order
-mark, empty lines stay, and each line has its exact 1-based number.
+hides names that begin with ``_`` or ``.``. Lines are the exact text before
+each ``\\n``: byte-order marks, carriage returns and empty lines stay, and each
+line has its exact 1-based number.
 
 Batches read every folder by Spark's line reader, which splits large files
 over many tasks; ``split_lines`` restores the line numbers and byte-order
@@ -15,7 +16,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -48,8 +49,8 @@ def relative_path(path_col: str, root: str) -> F.Column:
 def lines_of_files(files: DataFrame, root: str) -> DataFrame:
     """One row per line of each file: export_file, line_no, line, landed_at.
 
-    Lines end at ``\\n`` (a ``\\r`` before it is part of the line end); the
-    empty piece after a final line end is not a line. ``landed_at`` is the
+    Lines end at ``\\n``; the empty piece after a final one is not a line.
+    ``landed_at`` is the
     file's modification time.
     """
     # A cast keeps the bytes as they are, as the line reader does; bytes that
@@ -67,7 +68,7 @@ def lines_of_files(files: DataFrame, root: str) -> DataFrame:
     return exploded.select(
         "export_file",
         (F.col("_pos") + 1).cast("long").alias("line_no"),
-        F.regexp_replace("_piece", "\r$", "").alias("line"),
+        F.col("_piece").alias("line"),
         "landed_at",
     )
 
@@ -124,7 +125,7 @@ def split_lines(spark: SparkSession, root: str, glob: str = "*", files: list[str
         offsets = F.broadcast(offsets)
     joined = numbered.join(offsets, ["_path", "_block"], "inner")
     line_no = F.col("_before") + (F.col("_id") - F.col("_first_id")) + 1
-    text = F.regexp_replace("_raw", "\r$", "")
+    text = F.col("_raw")
     return joined.select(
         relative_path("_path", root).alias("export_file"),
         line_no.cast("long").alias("line_no"),
@@ -138,6 +139,11 @@ def scan_landing_lines(spark: SparkSession, root: str, glob: str = "*") -> DataF
     return split_lines(spark, root, glob)
 
 
+def without_carriage_returns(lines: DataFrame) -> DataFrame:
+    """``lines`` of files whose lines end in a carriage return and a line feed, without the former."""
+    return lines.withColumn("line", F.regexp_replace("line", "\r$", ""))
+
+
 def scan_new_landing_lines(spark: SparkSession, root: str, loaded: DataFrame, glob: str = "*") -> DataFrame:
     """The lines of files whose ``export_file`` is not in ``loaded``; other files are not opened.
 
@@ -148,35 +154,46 @@ def scan_new_landing_lines(spark: SparkSession, root: str, loaded: DataFrame, gl
     return split_lines(spark, root, glob, files) if files else spark.createDataFrame([], EXPORT_LINES)
 
 
+def file_headers(lines: DataFrame) -> DataFrame:
+    """``export_file`` and ``header``, the first line of each file without a byte-order mark."""
+    return lines.where(F.col("line_no") == 1).select("export_file", F.regexp_replace("line", "^" + BOM, "").alias("header"))
+
+
+def fields_with_header(lines: DataFrame) -> DataFrame:
+    """Every line after its file's header, split on commas: export_file, line_no, line, ``names`` and ``fields``.
+
+    ``names`` are those of the file's header. Later lines equal to it are
+    dropped, as are a line's trailing empty fields. The per-file headers are a
+    small table joined by broadcast after a size check.
+    """
+    headers = broadcast_if_small(file_headers(lines).withColumnRenamed("export_file", "_hfile"))
+    body = lines.where(F.col("line_no") > 1)
+    joined = body.join(headers, body["export_file"] == headers["_hfile"], "inner").where(F.col("line") != F.col("header"))
+    # Names and fields are split once per line; the explode keeps them so.
+    return joined.select("export_file", "line_no", "line", F.explode(F.array(F.struct(
+        F.split("header", ",", -1).alias("names"), split_parts("line", ",").alias("fields")))).alias("_row")).select(
+        "export_file", "line_no", "line", "_row.names", "_row.fields")
+
+
+def named_field(name: str) -> Column:
+    """A line's field under the header name ``name``; NULL where the file lacks the name or the line the field."""
+    at = F.array_position("names", F.lit(name))
+    return F.when(at > 0, F.get("fields", (at - 1).cast("int")))
+
+
 def read_csv_with_header(lines: DataFrame, wanted: list[str] = ORDER_COLUMNS) -> DataFrame:
     """Rows of each file named by that file's own first line.
 
-    The first line of each file (a leading byte-order mark removed) gives the
-    column names; every later line that is not a repeat of that header is
-    split on commas (trailing empty fields dropped) and its fields are named
-    in that order. The result has export_file, line_no, the ``wanted``
-    columns as text, NULL where a file lacks the column or a line the field,
-    and ``line`` and ``reason``. The values of a line with more fields than
-    its header cannot be named: its columns are NULL, ``line`` holds its text
-    and ``reason`` is ``too_many_fields``; both are NULL for other lines. The
-    per-file headers are a small table joined by broadcast after a size check.
+    The result has export_file, line_no, the ``wanted`` columns as text, NULL
+    where a file lacks the column or a line the field, and ``line`` and
+    ``reason``. The values of a line with more fields than its header cannot
+    be named: its columns are NULL, ``line`` holds its text and ``reason`` is
+    ``too_many_fields``; both are NULL for other lines.
     """
-    headers = broadcast_if_small(
-        lines.where(F.col("line_no") == 1).select(
-            F.col("export_file").alias("_hfile"),
-            F.regexp_replace("line", "^" + BOM, "").alias("_header"),
-        )
-    )
-    body = lines.where(F.col("line_no") > 1)
-    joined = body.join(headers, body["export_file"] == headers["_hfile"], "inner").where(F.col("line") != F.col("_header"))
-    # Names and values are split once per line; the explode keeps them so.
-    split = joined.select("export_file", "line_no", "line", F.explode(F.array(F.struct(
-        F.split("_header", ",", -1).alias("names"), split_parts("line", ",").alias("values")))).alias("_row"))
-    place = {name: F.array_position("_row.names", F.lit(name)) for name in wanted}
-    too_long = F.size("_row.values") > F.size("_row.names")
-    return split.select(
+    too_long = F.size("fields") > F.size("names")
+    return fields_with_header(lines).select(
         "export_file", "line_no",
-        *[F.when(~too_long & (at > 0), F.get("_row.values", (at - 1).cast("int"))).alias(name) for name, at in place.items()],
+        *[F.when(~too_long, named_field(name)).alias(name) for name in wanted],
         F.when(too_long, F.col("line")).alias("line"),
         F.when(too_long, F.lit("too_many_fields")).alias("reason"),
     )

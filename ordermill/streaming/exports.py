@@ -29,7 +29,7 @@ from ordermill.operators.records import classify_export_lines, load_rows, quaran
 from ordermill.plans.enrichment import enrich_collapsed
 from ordermill.operators.relational import order_tokens
 from ordermill.schemas import LINE_KEY_COLUMNS
-from ordermill.sinks.tables import replace_table, table_exists
+from ordermill.sinks.tables import drop_version, replace_table, table_exists
 from ordermill.sources.landing import lines_of_files, split_lines
 
 BATCH_COLUMN = "stream_batch"
@@ -78,10 +78,16 @@ def write_batch_partition(df: DataFrame, table: str, batch_id: int) -> None:
         spark.catalog.dropTempView(view)
 
 
-def replace_totals(spark: SparkSession, totals: DataFrame, table: str) -> None:
-    """Replace ``table`` by all totals so far and let the caller's session see the new files."""
-    replace_table(totals, table)
+def replace_totals(spark: SparkSession, totals: DataFrame, table: str, versions: list[str]) -> None:
+    """Replace ``table`` by all totals so far and let the caller's session see the new files.
+
+    ``versions`` holds those that this run of the stream has written. All but
+    the last two are dropped, so readers of the former one can finish.
+    """
+    versions.append(replace_table(totals, table))
     spark.catalog.refreshTable(table)
+    while len(versions) > 2:
+        drop_version(spark, versions.pop(0))
 
 
 def _start(frame: DataFrame, sink, checkpoint: str, name: str, available_now: bool, mode: str = "append") -> StreamingQuery:
@@ -166,8 +172,10 @@ def start_daily_sales(spark: SparkSession, root: str, totals_table: str, checkpo
     totals = loaded.groupBy("Order_Date", "Market").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("Sales").alias("sales"))
 
+    versions: list[str] = []
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        replace_totals(spark, batch, totals_table)
+        replace_totals(spark, batch, totals_table, versions)
 
     return _start(totals, sink, checkpoint, "daily_sales", available_now, mode="complete")
 
@@ -189,8 +197,10 @@ def start_landed_lines_per_day(spark: SparkSession, root: str, totals_table: str
         F.count_if(reason.isin("too_many_fields", "bad_value")).alias("quarantined"),
     )
 
+    versions: list[str] = []
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        replace_totals(spark, batch, totals_table)
+        replace_totals(spark, batch, totals_table, versions)
 
     return _start(totals, sink, checkpoint, "landed_lines_per_day", available_now, mode="complete")
 

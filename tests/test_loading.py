@@ -51,7 +51,7 @@ def test_scan_keeps_bom_blank_lines_and_numbers(spark, tmp_path):
     assert got == sorted([
         ("a/x.csv", 1, "﻿" + HEADER), ("a/x.csv", 2, "1,A-1-1"), ("a/x.csv", 3, ""),
         ("a/x.csv", 4, "2,A-1-2"), ("a/x.csv", 5, HEADER),
-        ("b/y.csv", 1, HEADER), ("b/y.csv", 2, "3,B-1-1"), ("b/y.csv", 3, "last line without end"),
+        ("b/y.csv", 1, HEADER + "\r"), ("b/y.csv", 2, "3,B-1-1\r"), ("b/y.csv", 3, "last line without end"),
     ])
 
 

@@ -128,16 +128,18 @@ def test_replace_keeps_old_table_on_failure(spark):
     assert not spark.catalog.tableExists(missing)
 
 
-def test_append_existing_is_positional_and_never_creates(spark):
+def test_append_existing_goes_by_name_and_never_creates(spark):
     t = unique_table_name("t_existing")
     with pytest.raises(ValueError):
         append_existing(spark.createDataFrame([("1", "a")], "x string, y string"), t)
     create_empty(spark, t, T.StructType([T.StructField("n", T.LongType()), T.StructField("s", T.StringType())]))
-    append_existing(spark.createDataFrame([("5", "a")], "other string, names string"), t)
-    append_existing(spark.createDataFrame([("6", "b")], "other string, names string"), t)
-    assert sorted((r.n, r.s) for r in spark.table(t).collect()) == [(5, "a"), (6, "b")]
+    append_existing(spark.createDataFrame([("a", "5")], "s string, n string"), t)
+    append_existing(spark.createDataFrame([(6,)], "n int"), t)
+    assert sorted((r.n, r.s) for r in spark.table(t).collect()) == [(5, "a"), (6, None)]
+    with pytest.raises(ValueError):
+        append_existing(spark.createDataFrame([("5", "a")], "n string, other string"), t)
     with pytest.raises(Exception):
-        append_existing(_failing(spark).select("v", "v"), t)
+        append_existing(_failing(spark).select(F.col("v").alias("s")), t)
     assert spark.table(t).count() == 2
 
 

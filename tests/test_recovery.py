@@ -12,7 +12,8 @@ from ordermill.jobs import enrich, load
 from ordermill.jobs.cli import build_parser, run
 from ordermill.schemas import ENRICHED, ORDER_COLUMNS
 from ordermill.session import unique_table_name
-from ordermill.sinks.tables import append_create, conform, replace_table
+from ordermill.sinks import tables
+from ordermill.sinks.tables import append_create, conform, create_empty, replace_table
 from ordermill.sources.landing import read_csv_with_header, relative_path, scan_landing_lines, scan_new_landing_lines
 from ordermill.streaming import exports as streams
 
@@ -52,13 +53,35 @@ def test_bucket_root_has_relative_paths(spark):
     assert paths.select(relative_path("path", "s3a://bucket")).first()[0].endswith("x/y.csv")
 
 
-def test_replace_recovers_after_a_stop_between_its_renames(spark):
+def test_a_replace_stopped_at_any_step_leaves_one_whole_version(spark, monkeypatch):
     table = unique_table_name("kept")
+    held = lambda: sorted(r.id for r in spark.table(table).collect())
     replace_table(spark.range(3), table)
-    spark.sql(f"ALTER TABLE {table} RENAME TO {table}__retired_00000000000000000001")
-    with pytest.raises(Exception):
-        replace_table(spark.range(2).select(F.raise_error(F.lit("stop")).cast("long").alias("id")), table)
-    assert spark.table(table).count() == 3
+    reader = spark.table(table)
+    switch = tables._make_current
+
+    def stop(*_):
+        raise KeyboardInterrupt  # nothing after this step runs, as if the process had been killed
+
+    def switch_then_stop(*args):
+        switch(*args)
+        raise KeyboardInterrupt
+
+    with pytest.raises(Exception):  # stopped while the rows are written
+        replace_table(spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error(F.lit("stop")).cast("long")).alias("id")), table)
+    assert held() == [0, 1, 2]
+    for step, left in ((stop, [0, 1, 2]), (switch_then_stop, [0, 1])):
+        monkeypatch.setattr(tables, "_make_current", step)
+        with pytest.raises(KeyboardInterrupt):
+            replace_table(spark.range(2), table)
+        assert held() == left
+    monkeypatch.setattr(tables, "_make_current", switch)
+    replace_table(spark.range(5), table)
+    assert held() == [0, 1, 2, 3, 4] and reader.count() in (3, 5)
+    append_create(spark.range(5, 6), table)
+    assert held() == [0, 1, 2, 3, 4, 5]
+    with pytest.raises(ValueError):
+        replace_table(spark.range(2).withColumn("more", F.lit(1)), table)
 
 
 def test_stream_takes_old_files_and_keeps_all_totals(spark, tmp_path):
@@ -66,20 +89,68 @@ def test_stream_takes_old_files_and_keeps_all_totals(spark, tmp_path):
     _write(root, "now.csv", HEADER, LINE.format(id=1))
     streams.run_to_end(streams.start_landed_lines_per_day(spark, root, totals, checkpoint))
     assert spark.table(totals).count() == 1
-    spark.sql(f"ALTER TABLE {totals} RENAME TO {totals}__retired_00000000000000000001")
     _write(root, "old.csv", HEADER, LINE.format(id=2), mtime=100 * 86400)
     streams.run_to_end(streams.start_landed_lines_per_day(spark, root, totals, checkpoint))
     assert spark.table(totals).agg(F.sum("files")).first()[0] == 2
 
 
-def test_append_keeps_text_under_a_text_typed_target(spark, tmp_path):
-    root, target = str(tmp_path / "in"), unique_table_name("text_orders")
-    _write(root, "a.csv", HEADER, LINE.format(id=7))
-    spark.createDataFrame([], T.StructType([T.StructField(c.lower() + "_x", T.StringType()) for c in ORDER_COLUMNS])) \
-        .write.saveAsTable(target)
-    load.load_append(scan_landing_lines(spark, root), target)
-    row = spark.table(target).first()
-    assert (row.postal_code_x, row.sales_x, row.order_date_x) == ("007", "1.50", "2014-1-1")
+def test_append_goes_by_name_under_the_targets_own_types(spark, tmp_path):
+    root, target, quarantine = str(tmp_path / "in"), unique_table_name("text_orders"), unique_table_name("quarantine")
+    bad = LINE.format(id=8).replace(",2,0,0.5", ",two,0,0.5")
+    _write(root, "a.csv", HEADER, LINE.format(id=7), bad, "")
+    kinds = {"Quantity": T.LongType(), "Profit": T.DoubleType()}
+    names = [*reversed(ORDER_COLUMNS), "Remark"]
+    create_empty(spark, target, T.StructType([T.StructField(c, kinds.get(c, T.StringType())) for c in names]))
+    lines = scan_landing_lines(spark, root)
+    with pytest.raises(Exception):
+        load.load_append(lines, target)
+    assert spark.table(target).count() == 0
+    load.load_append(lines, target, quarantine)
+    empty, row = sorted(spark.table(target).collect(), key=lambda r: r.Row_ID)
+    assert (row.City, row.State, row.Postal_Code, row.Sales, row.Order_Date, row.Quantity, row.Remark) == ("Town", "State", "007", "1.50", "2014-1-1", 2, None)
+    assert empty.Row_ID == "" and empty.City is None
+    assert [(r.line_no, r.reason, r.column) for r in spark.table(quarantine).collect()] == [(3, "bad_value", "Quantity")]
+    lacking = unique_table_name("lacking")
+    create_empty(spark, lacking, T.StructType([T.StructField(c, T.StringType()) for c in ORDER_COLUMNS[1:]]))
+    with pytest.raises(ValueError):
+        load.load_append(lines, lacking)
+
+
+def test_files_are_loaded_by_their_own_headers(spark, tmp_path):
+    root = str(tmp_path / "in")
+    tables_of = lambda: [unique_table_name(n) for n in ("orders", "quarantine", "refused")]
+    _write(root, "a.csv", "\ufeffSales,Row_ID", "1.5,7", "x,8", "1,2,3", "Sales,Row_ID", ",9", "")
+    _write(root, "b.csv", "Row_ID,Channel", "1,web")
+    orders, quarantine, refused = tables_of()
+    load.load_by_header_names(scan_landing_lines(spark, root), orders, quarantine, refused)
+    assert sorted((r.line_no, r.Row_ID, r.Sales) for r in spark.table(orders).collect()) == [(2, 7, 1.5), (6, 9, None), (7, None, None)]
+    assert sorted((r.line_no, r.line, r.reason, r.column) for r in spark.table(quarantine).collect()) == [
+        (3, "x,8", "bad_value", "Sales"), (4, "1,2,3", "too_many_fields", None)]
+    assert [tuple(r) for r in spark.table(refused).collect()] == [("b.csv", "Channel")]
+    orders, quarantine, refused = tables_of()
+    for files in ("*", "a.csv"):  # a refused file, a line that cannot load
+        with pytest.raises(Exception):
+            load.load_by_header_names(scan_landing_lines(spark, root, files), orders, quarantine, refused, strict=True)
+        assert not spark.catalog.tableExists(orders) or spark.table(orders).count() == 0
+
+
+def test_repair_survives_a_stop_between_its_writes(spark, tmp_path, monkeypatch):
+    root, orders, quarantine = str(tmp_path / "in"), unique_table_name("orders"), unique_table_name("quarantine")
+    line = LINE.format(id=1)
+    _write(root, "a.csv", HEADER, line, line.replace("Thing", '"Big, red, ""thing"" "'), line.replace("Thing", "Big, red thing"),
+           line.replace("2014-1-1", "31/1/2014"), line.replace("1.50", "N/A"), line.replace("2014-1-1", "1/31/2014"))
+    load.load_with_quarantine(scan_landing_lines(spark, root), orders, quarantine)
+    before = spark.table(quarantine).count()
+    with monkeypatch.context() as patched:
+        patched.setattr(load, "replace_table", lambda *_: (_ for _ in ()).throw(KeyboardInterrupt))
+        with pytest.raises(KeyboardInterrupt):
+            load.repair_quarantined_lines(spark, quarantine, orders)
+    for _ in range(2):
+        load.repair_quarantined_lines(spark, quarantine, orders)
+    rows = {r.line_no: r for r in spark.table(orders).collect()}
+    assert before == 5 and spark.table(orders).count() == 3 and sorted(rows) == [2, 3, 5]
+    assert rows[3].Product_Name == '"Big, red, ""thing"" "' and rows[3].Sales == 1.5 and str(rows[5].Order_Date) == "2014-01-31"
+    assert sorted((r.line_no, r.reason) for r in spark.table(quarantine).collect()) == [(4, "too_many_fields"), (6, "bad_value"), (7, "bad_value")]
 
 
 def test_conform_fails_on_unknown_columns_and_bad_values(spark):
