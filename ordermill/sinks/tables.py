@@ -167,6 +167,18 @@ def overwrite_partitions(df: DataFrame, table: str) -> None:
             spark.conf.set(key, previous)
 
 
+def clear_partition(spark: SparkSession, table: str, column: str, value: str | None) -> None:
+    """Leave one partition of ``table`` without rows; overwriting by rows never empties one."""
+    rows = spark.table(table).drop(column)
+    view = unique_table_name("_no_rows")
+    spark.createDataFrame([], rows.schema).createOrReplaceTempView(view)
+    try:
+        wanted = "NULL" if value is None else "'" + value.replace("'", "\\'") + "'"
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({column} = {wanted}) SELECT * FROM {view}")
+    finally:
+        spark.catalog.dropTempView(view)
+
+
 def replace_partitions(df: DataFrame, table: str, partition_by: list[str],
                        schema: T.StructType | None = None) -> None:
     """Write ``df`` into ``table`` partitioned by ``partition_by``, replacing only the partitions it covers.
