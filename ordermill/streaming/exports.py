@@ -2,15 +2,17 @@
 
 Files are a ``binaryFile`` stream: each new file, taken in modification-time
 (landing) order, is split into its lines and parsed as in the batch loads. The
-load reads its lines with the batch loads' splitting reader.
+load and the running totals take only the files' paths from the stream and read
+their lines with the batch loads' splitting reader, so several tasks share a
+large file; the enrichment takes whole files.
 The stream's checkpoint records which files each micro-batch holds, so after
 a restart a batch is either skipped (committed) or re-run with the same
 files. The sinks make a re-run harmless:
 
 * row sinks write each batch into its own partition of the target with
   dynamic partition overwrite, so a re-run batch replaces its own rows;
-* running totals come from Spark's state store, and every batch replaces the
-  totals table by all of them, so nothing depends on the table's former rows.
+* running totals are kept per batch, each adding its files' sums to those of the
+  batch before it, so a re-run batch replaces its own totals.
 
 Nothing is dropped for lateness: late files are loaded and update earlier
 days like any other.
@@ -29,6 +31,7 @@ from ordermill.operators.records import classify_export_lines, load_rows, quaran
 from ordermill.plans.enrichment import enrich_collapsed
 from ordermill.operators.relational import order_tokens
 from ordermill.schemas import LINE_KEY_COLUMNS
+from ordermill.session import shared_dir
 from ordermill.sinks.tables import drop_version, replace_table, table_exists
 from ordermill.sources.landing import lines_of_files, split_lines
 
@@ -90,8 +93,8 @@ def replace_totals(spark: SparkSession, totals: DataFrame, table: str, versions:
         drop_version(spark, versions.pop(0))
 
 
-def _start(frame: DataFrame, sink, checkpoint: str, name: str, available_now: bool, mode: str = "append") -> StreamingQuery:
-    writer = (frame.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+def _start(frame: DataFrame, sink, checkpoint: str, name: str, available_now: bool) -> StreamingQuery:
+    writer = (frame.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
               .foreachBatch(sink).queryName(name))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
@@ -164,45 +167,74 @@ def start_export_enrichment(spark: SparkSession, root: str, people: DataFrame, m
     return _start(enriched, sink, checkpoint, "export_enrichment", available_now)
 
 
-def start_daily_sales(spark: SparkSession, root: str, totals_table: str, checkpoint: str,
-                      available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
-    """Keep per (Order_Date, Market) line counts and sales of loaded rows in ``totals_table``."""
-    lines = lines_of_files(landing_stream(spark, root, files_per_batch), root)
-    loaded = load_rows(classify_export_lines(lines).where(F.col("_reason").isNull()))
-    totals = loaded.groupBy("Order_Date", "Market").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("Sales").alias("sales"))
+def _start_totals(spark: SparkSession, root: str, of_lines, keys: list[str], totals_table: str, checkpoint: str,
+                  name: str, available_now: bool, files_per_batch: int) -> StreamingQuery:
+    """Keep sums per ``keys`` over all landed lines in ``totals_table``.
 
+    ``of_lines`` gives the sums of a frame of lines. The totals after each
+    batch are a partition of ``<totals_table>__by_batch``: those after the
+    batch before it plus the new lines' own, so a re-run batch counts once.
+    """
+    history = f"{totals_table}__by_batch"
     versions: list[str] = []
+    written: list[int] = []
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        replace_totals(spark, batch, totals_table, versions)
+        session = batch.sparkSession
+        paths = [row["path"] for row in batch.collect()]
+        if not paths:
+            return
+        sums = of_lines(split_lines(session, root, files=paths))
+        if table_exists(session, history):
+            before = session.table(history).where(F.col(BATCH_COLUMN) < batch_id)
+            last = before.agg(F.max(BATCH_COLUMN)).first()[0]
+            sums = sums.unionByName(before.where(F.col(BATCH_COLUMN) == F.lit(last)).drop(BATCH_COLUMN))
+        elif batch_id > 0:
+            raise ValueError(f"{history} is missing, so the totals of earlier files are unknown; start with a new checkpoint")
+        totals = sums.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums.columns if c not in keys])
+        # Cut the lineage, as the totals are read from the table they are written to.
+        totals = totals.checkpoint(eager=True)
+        write_batch_partition(totals, history, batch_id)
+        replace_totals(session, totals, totals_table, versions)
+        written.append(batch_id)
+        while len(written) > 2:
+            session.sql(f"ALTER TABLE {history} DROP IF EXISTS PARTITION ({BATCH_COLUMN} = {written.pop(0)})")
+
+    shared_dir(spark)
+    return _start(landing_stream(spark, root, files_per_batch).select("path"), sink, checkpoint, name, available_now)
+
 
-    return _start(totals, sink, checkpoint, "daily_sales", available_now, mode="complete")
+def start_daily_sales(spark: SparkSession, root: str, totals_table: str, checkpoint: str,
+                      available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
+    """Keep per (Order_Date, Market) line counts and sales of loaded rows in ``totals_table``."""
+    keys = ["Order_Date", "Market"]
+
+    def sales(lines: DataFrame) -> DataFrame:
+        loaded = load_rows(classify_export_lines(lines).where(F.col("_reason").isNull()))
+        return loaded.groupBy(*keys).agg(F.count(F.lit(1)).alias("lines"), F.sum("Sales").alias("sales"))
+
+    return _start_totals(spark, root, sales, keys, totals_table, checkpoint, "daily_sales", available_now, files_per_batch)
 
 
 def start_landed_lines_per_day(spark: SparkSession, root: str, totals_table: str, checkpoint: str,
                                available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
     """Keep per landing day (UTC) counts of files and lines by outcome in ``totals_table``.
 
-    A file counts once through its first line, so distinct files need no
-    distinct-count state.
+    A file counts once, through its first line.
     """
-    lines = lines_of_files(landing_stream(spark, root, files_per_batch), root)
     reason = F.col("_reason")
-    totals = classify_export_lines(lines).groupBy(utc_date("landed_at").alias("landed_day")).agg(
-        F.count_if(F.col("line_no") == 1).alias("files"),
-        F.count(F.lit(1)).alias("lines_read"),
-        F.count_if(reason == "header").alias("header_lines"),
-        F.count_if(reason.isNull()).alias("loaded"),
-        F.count_if(reason.isin("too_many_fields", "bad_value")).alias("quarantined"),
-    )
-
-    versions: list[str] = []
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        replace_totals(spark, batch, totals_table, versions)
 
-    return _start(totals, sink, checkpoint, "landed_lines_per_day", available_now, mode="complete")
+    def counts(lines: DataFrame) -> DataFrame:
+        return classify_export_lines(lines).groupBy(utc_date("landed_at").alias("landed_day")).agg(
+            F.count_if(F.col("line_no") == 1).alias("files"),
+            F.count(F.lit(1)).alias("lines_read"),
+            F.count_if(reason == "header").alias("header_lines"),
+            F.count_if(reason.isNull()).alias("loaded"),
+            F.count_if(reason.isin("too_many_fields", "bad_value")).alias("quarantined"),
+        )
+
+    return _start_totals(spark, root, counts, ["landed_day"], totals_table, checkpoint, "landed_lines_per_day",
+                         available_now, files_per_batch)
 
 
 def run_to_end(query: StreamingQuery) -> None:
