@@ -16,9 +16,11 @@ import json
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordermill.jobs import enrich as enrich_jobs
 from ordermill.jobs import load as load_jobs
+from ordermill.jobs import refresh
 from ordermill.session import get_session
 from ordermill.sinks.tables import replace_table, table_exists
 from ordermill.sources.landing import scan_landing_lines, scan_new_landing_lines, without_carriage_returns
@@ -51,6 +53,15 @@ def build_parser() -> argparse.ArgumentParser:
                                                  "replacing the months the input covers")
     _inputs(p)
     p.add_argument("--target", required=True)
+    p = jobs.add_parser("refresh-modes", help="enrich orders with new modes rows again in a table partitioned by order month")
+    _inputs(p)
+    p.add_argument("--updates", required=True, help="all modes rows that arrived later, with their loaded_at")
+    p.add_argument("--since", help="the first loaded_at that the table does not reflect yet, by default any")
+    p.add_argument("--target", required=True, help="created from all inputs if it is missing")
+    p = jobs.add_parser("refresh-people", help="enrich lines of regions whose people changed again")
+    _inputs(p)
+    p.add_argument("--former-people", required=True, help="the people sheet that the table reflects")
+    p.add_argument("--target", required=True)
     p = jobs.add_parser("enrich-json", help="write enriched rows as JSON lines to a folder")
     _inputs(p)
     p.add_argument("--out", required=True)
@@ -124,6 +135,19 @@ def run(args: argparse.Namespace, spark: SparkSession) -> dict:
         else:
             enrich_jobs.enrich_to_json(lines, people, modes, args.out)
         return {"job": job}
+    if job.startswith("refresh-"):
+        lines, people, modes = (relation(spark, n) for n in (args.lines, args.people, args.modes))
+        if job == "refresh-people":
+            refresh.refresh_changed_people(lines, people, relation(spark, args.former_people), modes, args.target)
+            return {"job": job}
+        updates = relation(spark, args.updates)
+        now = refresh.current_modes(modes, updates)
+        if not table_exists(spark, args.target):
+            refresh.build_enriched(lines, people, now, args.target)
+            return {"job": job}
+        new = updates if args.since is None else updates.where(F.col("loaded_at") >= F.lit(args.since).cast("timestamp"))
+        refresh.refresh_changed_modes(lines, people, now, new, args.target)
+        return {"job": job}
     if job == "dedupe-table":
         replace_table(spark.table(args.table).distinct(), args.table)
         return {"job": job}

@@ -50,3 +50,18 @@ def test_load_jobs_over_a_landing_folder(spark, sf0001, tmp_path):
     run(build_parser().parse_args(["upsert", f"--landing={root}", f"--target={target}"]), spark)
     rows = spark.table(target)
     assert rows.count() == rows.select("Row_ID").distinct().count()
+
+
+def test_refresh_jobs(spark, sf0001):
+    target = unique_table_name("cli_refreshed")
+    people = f"--people={sf0001}/people.parquet"
+    inputs = [f"--lines={sf0001}/order_lines.parquet", f"--modes={sf0001}/modes.parquet", f"--target={target}"]
+    updates = ["refresh-modes", people, *inputs, f"--updates={sf0001}/mode_updates.parquet"]
+    run(build_parser().parse_args(updates), spark)
+    built = spark.table(target).count()
+    run(build_parser().parse_args([*updates, "--since=2013-01-01"]), spark)
+    assert spark.table(target).count() == built > 0
+    nobody = unique_table_name("cli_nobody")
+    spark.read.parquet(f"{sf0001}/people.parquet").limit(0).write.saveAsTable(nobody)
+    run(build_parser().parse_args(["refresh-people", f"--people={nobody}", f"--former-{people[2:]}", *inputs]), spark)
+    assert spark.table(target).count() == 0
