@@ -82,6 +82,15 @@ def _keys(word: Column, size: Column, shift: int) -> Column:
     return F.transform(F.sequence(F.lit(0), F.floor((size - 1) / GAP).cast("int")), around)
 
 
+def _dealt(rows: DataFrame) -> DataFrame:
+    """``rows`` for a join that deals both sides out.
+
+    Words compress well, so their files look small enough to broadcast, but
+    the driver would have to hold all their keys.
+    """
+    return rows.hint("merge")
+
+
 def near_words(words: DataFrame) -> DataFrame:
     """Pairs of ``words`` that differ by exactly one inserted, deleted or replaced letter, once each.
 
@@ -97,7 +106,7 @@ def near_words(words: DataFrame) -> DataFrame:
                           F.explode(_keys(F.col("word"), size, 0)).alias("key"))
     grams = [words.where(size > shift).select(F.col("word").alias("b"), F.col("n").alias("n_b"), (size - shift).alias("size"),
                                               F.explode(_keys(F.col("word"), size - shift, shift)).alias("key")) for shift in (0, 1)]
-    met = chunks.join(grams[0].unionByName(grams[1]), ["size", "key"])
+    met = _dealt(chunks).join(grams[0].unionByName(grams[1]), ["size", "key"])
     longer = F.length("b") > F.col("size")
     # An inserted letter may lie in the gap before as well; that key has the pair then.
     before = (F.col("key.start") > 0) & (F.expr("substring(a, key.start + 1)") == F.expr("substring(b, key.start + 2)"))
@@ -114,7 +123,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     found = staged(forms.select("word", F.col("form").alias("root")), "spelling-roots")
     while True:
         further = found.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        moved = staged(found.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root"),
+        moved = staged(found.join(_dealt(further), "root", "left").select("word", F.coalesce("next", "root").alias("root"),
                                                                   F.col("next").isNotNull().alias("moved")), "spelling-roots")
         found = moved.drop("moved")
         if moved.where("moved").isEmpty():
@@ -138,11 +147,11 @@ def group_spellings(words: DataFrame, form_ratio: int = FORM_RATIO) -> DataFrame
     best = near.groupBy("word").agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("fewer"), F.col("near"))).alias("best"))
     best = best.select("word", "n_near", F.col("best.near").alias("near"), (-F.col("best.fewer")).alias("near_n"))
     is_form = F.col("near_n") >= form_ratio * F.col("n")
-    judged = staged(words.join(best, "word", "left").select(
+    judged = staged(words.join(_dealt(best), "word", "left").select(
         "word", F.when(is_form, F.col("near")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
         F.when(is_form, F.col("near_n")).alias("form_n")), "spelling-forms")
     roots = _roots(judged.where("form IS NOT NULL"))
-    return judged.join(roots, "word", "left").select(
+    return judged.join(_dealt(roots), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
 
 

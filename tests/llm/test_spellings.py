@@ -55,3 +55,9 @@ def test_counts_equal_brute_force(spark):
             expected[run[:h % len(run)] + run[h % len(run) + 1:] if h % 199 == 0 else run] += 1
     got = spellings.count_words(spark.createDataFrame(rows, "doc_id long, text string, n string")).collect()
     assert {r.word: r.n for r in got} == {w: k for w, k in expected.items() if len(w) >= 6 and k >= 5}
+
+
+def test_words_are_not_sent_through_the_driver(spark):
+    words = spark.createDataFrame([("letter", 9), ("lettre", 1), ("better", 5)], "word string, n long")
+    plan = spellings.near_words(words)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
