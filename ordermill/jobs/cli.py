@@ -105,7 +105,7 @@ def build_parser() -> argparse.ArgumentParser:
         p.add_argument("--landing", required=True)
         p.add_argument("--checkpoint", required=True, help="stream checkpoint folder on shared storage")
         p.add_argument("--once", action="store_true", help="process what has landed, then stop")
-        p.add_argument("--files-per-batch", type=int, default=1)
+        p.add_argument("--files-per-batch", type=int, default=streams.FILES_PER_BATCH)
         if name == "stream-load":
             p.add_argument("--orders", required=True)
             p.add_argument("--quarantine", required=True)

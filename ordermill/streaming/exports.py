@@ -45,12 +45,16 @@ BINARY_FILE = T.StructType([
     T.StructField("content", T.BinaryType()),
 ])
 
+# New files that a micro-batch takes at most. A batch costs seconds whatever it
+# holds, so files that have landed meanwhile are taken together.
+FILES_PER_BATCH = 1000
+
 # New files are taken however old their times are; this age reaches back
 # beyond 1970 for any time a file system gives.
 MAX_FILE_AGE = "73000d"
 
 
-def landing_stream(spark: SparkSession, root: str, files_per_batch: int = 1, glob: str = "*") -> DataFrame:
+def landing_stream(spark: SparkSession, root: str, files_per_batch: int = FILES_PER_BATCH, glob: str = "*") -> DataFrame:
     """New files under ``root`` as a stream of (path, modificationTime, content)."""
     return (spark.readStream.format("binaryFile")
             .schema(BINARY_FILE)
@@ -205,7 +209,7 @@ def _start_totals(spark: SparkSession, root: str, of_lines, keys: list[str], tot
 
 
 def start_daily_sales(spark: SparkSession, root: str, totals_table: str, checkpoint: str,
-                      available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
+                      available_now: bool = True, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
     """Keep per (Order_Date, Market) line counts and sales of loaded rows in ``totals_table``."""
     keys = ["Order_Date", "Market"]
 
