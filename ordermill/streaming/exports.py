@@ -147,7 +147,7 @@ def line_digest(df: DataFrame, columns: list[str]) -> Column:
 
 def start_export_enrichment(spark: SparkSession, root: str, people: DataFrame, modes: DataFrame,
                             result_table: str, checkpoint: str, available_now: bool = True,
-                            files_per_batch: int = 1) -> StreamingQuery:
+                            files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
     """Enrich each landing file's loadable rows and append new enriched rows.
 
     Lines repeated in later files are dropped by the stream's de-duplication
