@@ -199,7 +199,7 @@ def _start_totals(spark: SparkSession, root: str, of_lines, keys: list[str], tot
         # Cut the lineage, as the totals are read from the table they are written to.
         totals = totals.checkpoint(eager=True)
         write_batch_partition(totals, history, batch_id)
-        replace_totals(session, totals, totals_table, versions)
+        replace_totals(spark, totals, totals_table, versions)
         written.append(batch_id)
         while len(written) > 2:
             session.sql(f"ALTER TABLE {history} DROP IF EXISTS PARTITION ({BATCH_COLUMN} = {written.pop(0)})")
@@ -221,7 +221,7 @@ def start_daily_sales(spark: SparkSession, root: str, totals_table: str, checkpo
 
 
 def start_landed_lines_per_day(spark: SparkSession, root: str, totals_table: str, checkpoint: str,
-                               available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
+                               available_now: bool = True, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
     """Keep per landing day (UTC) counts of files and lines by outcome in ``totals_table``.
 
     A file counts once, through its first line.
