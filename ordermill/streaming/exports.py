@@ -105,7 +105,7 @@ def _start(frame: DataFrame, sink, checkpoint: str, name: str, available_now: bo
 
 
 def start_export_load(spark: SparkSession, root: str, orders_table: str, quarantine_table: str,
-                      checkpoint: str, available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
+                      checkpoint: str, available_now: bool = True, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
     """Load each landing file's rows into ``orders_table`` and bad lines into ``quarantine_table``.
 
     The stream itself carries only the paths of new files, at most

@@ -193,3 +193,13 @@ def test_dedupe_job_replaces_the_table(spark):
     append_create(spark.createDataFrame([(1,), (1,), (2,)], "id long"), table)
     run(build_parser().parse_args(["dedupe-table", f"--table={table}"]), spark)
     assert sorted(r.id for r in spark.table(table).collect()) == [1, 2]
+
+
+def test_landed_files_are_taken_together(spark, tmp_path):
+    root, orders, quarantine = str(tmp_path / "in"), unique_table_name("orders"), unique_table_name("quarantine")
+    for i in range(5):
+        _write(root, f"{i}.csv", HEADER, LINE.format(id=i))
+    streams.run_to_end(streams.start_export_load(spark, root, orders, quarantine, str(tmp_path / "cp")))
+    loaded = spark.table(orders)
+    assert loaded.count() == 5
+    assert loaded.select(streams.BATCH_COLUMN).distinct().count() == 1
