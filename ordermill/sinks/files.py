@@ -9,9 +9,11 @@ def write_json_lines(df: DataFrame, folder: str) -> None:
     """Write one JSON object per line into ``folder``, replacing its contents.
 
     NULL values omit their key; dates are written as ``yyyy-MM-dd``. File
-    names, count and line order are left to Spark (one file per task).
+    names, count and line order are left to Spark (one file per task). The
+    files are compressed by gzip, as the names repeat on every line; Spark
+    reads them like plain ones.
     """
-    df.write.mode("overwrite").option("ignoreNullFields", "true").json(folder)
+    df.write.mode("overwrite").option("ignoreNullFields", "true").option("compression", "gzip").json(folder)
 
 
 def write_text_lines(df: DataFrame, folder: str, column: str = "value") -> None:

@@ -215,3 +215,10 @@ def test_union_keeps_duplicates(spark):
 def test_float_widening_uses_shortest_text(spark, value):
     got = spark.createDataFrame([(value,)], "x double").select(widen_float(F.col("x")).alias("w")).collect()[0].w
     assert got == float(str(np.float32(value)))
+
+
+def test_json_lines_are_compressed(spark):
+    folder = scratch_path(spark, "compressed_json")
+    write_json_lines(spark.range(3), folder)
+    assert all(file.endswith(".json.gz") for file in spark.read.text(folder).inputFiles())
+    assert sorted(r.value for r in spark.read.text(folder).collect()) == ['{"id":0}', '{"id":1}', '{"id":2}']
