@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from ordermill.jobs.load import loaded_rows
+from ordermill.operators.records import classify_by_header, load_rows
 from ordermill.plans.enrichment import enriched_orders
 from ordermill.sources.landing import split_lines
 from ordermill.sources.tables import read_export_lines
@@ -49,3 +50,9 @@ def test_split_landing_scan_shuffles_only_split_counts(spark, tmp_path):
     # for per-split counts sits under an exchange.
     lines_side = plan.split("BroadcastExchange")[0]
     assert "FileScan text" in lines_side and "Exchange" not in lines_side.split("BroadcastHashJoin")[1]
+
+
+def test_each_field_is_converted_once(spark, sf0001):
+    lines = read_export_lines(spark, sf0001)
+    for rows in (loaded_rows(lines), load_rows(classify_by_header(lines))):
+        assert _optimized(rows).count("yyyy-M-d") == 2  # the two dates of a line
