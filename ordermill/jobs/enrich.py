@@ -32,7 +32,7 @@ def enrich_to_table(lines: DataFrame, people: DataFrame, modes: DataFrame, targe
 
 def enrich_to_table_rerun_safe(lines: DataFrame, people: DataFrame, modes: DataFrame, target: str) -> None:
     """Merge the enriched rows into ``target`` so each distinct row is held once."""
-    merge_new_rows(enrich(lines, people, modes), target, ENRICHED)
+    merge_new_rows(enrich(lines, people, modes, collapse=False), target, ENRICHED)
 
 
 def enrich_to_table_by_month(lines: DataFrame, people: DataFrame, modes: DataFrame, target: str) -> None:

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from ordermill.jobs.load import loaded_rows
 from ordermill.operators.records import classify_by_header, load_rows
-from ordermill.plans.enrichment import enriched_orders
+from ordermill.plans.enrichment import enrich, enriched_orders
 from ordermill.sources.landing import split_lines
-from ordermill.sources.tables import read_export_lines
+from ordermill.sources.tables import read_export_lines, read_modes, read_order_lines, read_people
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -56,3 +56,10 @@ def test_each_field_is_converted_once(spark, sf0001):
     lines = read_export_lines(spark, sf0001)
     for rows in (loaded_rows(lines), load_rows(classify_by_header(lines))):
         assert _optimized(rows).count("yyyy-M-d") == 2  # the two dates of a line
+
+
+def test_lines_are_shuffled_once_less_where_the_caller_groups_equal_rows(spark, sf0001):
+    inputs = read_order_lines(spark, sf0001), read_people(spark, sf0001), read_modes(spark, sf0001)
+    twice, once = enrich(*inputs).distinct(), enrich(*inputs, collapse=False).distinct()
+    assert _plan(once).count("Exchange hashpartitioning") == _plan(twice).count("Exchange hashpartitioning") - 1
+    assert once.exceptAll(twice).isEmpty() and twice.exceptAll(once).isEmpty()
