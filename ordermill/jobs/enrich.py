@@ -8,12 +8,11 @@ and the sink's commit protocol then publishes nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ordermill.jobs.load import load_with_quarantine, loaded_rows
 from ordermill.operators.records import json_to_rows
 from ordermill.operators.relational import union_order_sources
-from ordermill.plans.enrichment import enrich
+from ordermill.plans.enrichment import enrich, enrich_by_month
 from ordermill.schemas import ENRICHED, ENRICHED_BY_MONTH, ENRICHED_TEXT, ORDER_COLUMNS, ORDER_MONTH
 from ordermill.session import scratch_path, unique_table_name
 from ordermill.sinks.files import write_json_lines
@@ -45,8 +44,7 @@ def enrich_to_table_by_month(lines: DataFrame, people: DataFrame, modes: DataFra
     instead of comparing the new rows with the whole table. A failing row
     fails the job and no month changes.
     """
-    rows = enrich(lines, people, modes).withColumn(ORDER_MONTH, F.date_format("Order_Date", "yyyy-MM"))
-    replace_partitions(rows, target, [ORDER_MONTH], ENRICHED_BY_MONTH)
+    replace_partitions(enrich_by_month(lines, people, modes), target, [ORDER_MONTH], ENRICHED_BY_MONTH, together=True)
 
 
 def enrich_to_json(lines: DataFrame, people: DataFrame, modes: DataFrame, folder: str) -> None:

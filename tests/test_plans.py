@@ -5,7 +5,7 @@ from __future__ import annotations
 from ordermill.jobs.load import loaded_rows
 from ordermill.operators.records import classify_by_header, load_rows
 from ordermill.operators.relational import order_tokens
-from ordermill.plans.enrichment import enrich, enriched_orders
+from ordermill.plans.enrichment import enrich, enrich_by_month, enriched_orders
 from ordermill.sources.landing import split_lines
 from ordermill.sources.tables import read_export_lines, read_modes, read_order_lines, read_people
 
@@ -66,14 +66,14 @@ def test_lines_are_shuffled_once_less_where_the_caller_groups_equal_rows(spark,
     assert once.exceptAll(twice).isEmpty() and twice.exceptAll(once).isEmpty()
 
 
-def test_enrichment_shuffles_each_line_once(spark, sf0001):
+def test_enrichment_shuffles_each_line_once_and_once_more_by_month(spark, sf0001):
     inputs = read_order_lines(spark, sf0001), read_people(spark, sf0001), read_modes(spark, sf0001)
     key = "spark.sql.autoBroadcastJoinThreshold"
     before = spark.conf.get(key)
     spark.conf.set(key, "-1")  # joins as with large tables
     try:
-        plans = [_plan(df).splitlines() for df in (order_tokens(inputs[2]), enrich(*inputs))]
+        plans = [_plan(df).splitlines() for df in (order_tokens(inputs[2]), enrich(*inputs), enrich_by_month(*inputs))]
     finally:
         spark.conf.set(key, before)
-    tokens, once = (sum("Exchange hashpartitioning" in line and "_person_region" not in line for line in plan) for plan in plans)
-    assert once == tokens + 1
+    tokens, once, by_month = (sum("Exchange hashpartitioning" in line and "_person_region" not in line for line in plan) for plan in plans)
+    assert (once, by_month) == (tokens + 1, tokens + 2)
